@@ -1,0 +1,10 @@
+SELECT drug_name, report_id,
+       max(CASE WHEN serious = 1 THEN 1 ELSE 0 END) AS is_serious,
+       max(CASE WHEN is_fatal = 1 THEN 1 ELSE 0 END) AS is_fatal,
+       max(CASE WHEN is_hospitalized = 1 THEN 1 ELSE 0 END) AS is_hospitalized,
+       max(CASE WHEN is_life_threatening = 1 THEN 1 ELSE 0 END) AS is_life_threatening,
+       max(CASE WHEN is_disability = 1 THEN 1 ELSE 0 END) AS is_disability,
+       max(patient_age) AS patient_age
+FROM silver
+WHERE is_suspect = 1 AND drug_name IS NOT NULL
+GROUP BY drug_name, report_id

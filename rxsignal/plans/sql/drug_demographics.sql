@@ -1,0 +1,53 @@
+SELECT row_number() OVER (ORDER BY patient_age_group, patient_sex) AS position,
+       patient_age_group, patient_sex, patient_count, event_count, serious_event_count, serious_rate_pct, fatal_event_count
+FROM (
+WITH agg AS (
+    SELECT drug_name, patient_age_group, patient_sex,
+           count(DISTINCT report_id) AS patient_count, count(*) AS event_count,
+           count(*) FILTER (WHERE serious = 1) AS serious_event_count,
+           count(*) FILTER (WHERE is_fatal = 1) AS fatal_event_count,
+           CAST(sum(round(patient_age * 10)) AS BIGINT) AS age10, count(patient_age) AS aged
+    FROM silver
+    WHERE drug_name IN (SELECT drug_name FROM monitored)
+    GROUP BY 1, 2, 3
+    HAVING count(DISTINCT report_id) >= 10
+)
+SELECT drug_name, patient_age_group, patient_sex, patient_count, event_count, serious_event_count,
+       CASE WHEN event_count > 0 THEN ((2 * 100 * 100 * serious_event_count + event_count) // (2 * event_count)) / 100.0 END AS serious_rate_pct, fatal_event_count,
+       CASE WHEN event_count > 0 THEN ((2 * 100 * 100 * fatal_event_count + event_count) // (2 * event_count)) / 100.0 END AS fatal_rate_pct,
+       CASE WHEN aged > 0 THEN ((2 * age10 + aged) // (2 * aged)) / 10.0 END AS avg_patient_age, TIMESTAMP '2026-07-03 12:00:00' AS updated_at
+FROM agg
+) WHERE drug_name = (SELECT drug_name FROM (
+WITH per AS (
+SELECT drug_name, report_id,
+       max(CASE WHEN serious = 1 THEN 1 ELSE 0 END) AS is_serious,
+       max(CASE WHEN is_fatal = 1 THEN 1 ELSE 0 END) AS is_fatal,
+       max(CASE WHEN is_hospitalized = 1 THEN 1 ELSE 0 END) AS is_hospitalized,
+       max(CASE WHEN is_life_threatening = 1 THEN 1 ELSE 0 END) AS is_life_threatening,
+       max(CASE WHEN is_disability = 1 THEN 1 ELSE 0 END) AS is_disability,
+       max(patient_age) AS patient_age
+FROM silver
+WHERE is_suspect = 1 AND drug_name IS NOT NULL
+GROUP BY drug_name, report_id
+),
+agg AS (
+    SELECT drug_name, count(*) AS total_reports,
+           sum(is_serious) AS serious_reports, sum(is_fatal) AS fatal_reports,
+           sum(is_hospitalized) AS hospitalized_reports, sum(is_life_threatening) AS life_threatening_reports,
+           sum(is_disability) AS disability_reports,
+           CAST(sum(round(patient_age * 10)) AS BIGINT) AS age10, count(patient_age) AS aged
+    FROM per
+    WHERE drug_name IN (SELECT drug_name FROM monitored)
+    GROUP BY drug_name
+    HAVING count(*) >= 30
+)
+SELECT drug_name, total_reports,
+       serious_reports, CASE WHEN total_reports > 0 THEN ((2 * 100 * 100 * serious_reports + total_reports) // (2 * total_reports)) / 100.0 END AS serious_rate_pct,
+       fatal_reports, CASE WHEN total_reports > 0 THEN ((2 * 100 * 100 * fatal_reports + total_reports) // (2 * total_reports)) / 100.0 END AS fatal_rate_pct,
+       hospitalized_reports, CASE WHEN total_reports > 0 THEN ((2 * 100 * 100 * hospitalized_reports + total_reports) // (2 * total_reports)) / 100.0 END AS hospitalization_rate_pct,
+       life_threatening_reports, CASE WHEN total_reports > 0 THEN ((2 * 100 * 100 * life_threatening_reports + total_reports) // (2 * total_reports)) / 100.0 END AS life_threatening_rate_pct,
+       disability_reports, CASE WHEN total_reports > 0 THEN ((2 * 100 * 100 * disability_reports + total_reports) // (2 * total_reports)) / 100.0 END AS disability_rate_pct,
+       CASE WHEN aged > 0 THEN ((2 * age10 + aged) // (2 * aged)) / 10.0 END AS avg_patient_age,
+       TIMESTAMP '2026-07-03 12:00:00' AS updated_at
+FROM agg
+) ORDER BY total_reports DESC, drug_name LIMIT 1)

@@ -1,0 +1 @@
+SELECT * FROM silver WHERE reaction_name IS NOT NULL AND reaction_name NOT IN ('OFF LABEL USE', 'PRODUCT USE ISSUE', 'PRODUCT USE IN UNAPPROVED INDICATION', 'DRUG USE FOR UNKNOWN INDICATION', 'NO ADVERSE EVENT', 'INCORRECT DOSE ADMINISTERED', 'PRODUCT DOSE OMISSION ISSUE', 'INTENTIONAL PRODUCT USE ISSUE', 'ANTICOAGULATION DRUG LEVEL ABOVE THERAPEUTIC', 'ANTICOAGULATION DRUG LEVEL BELOW THERAPEUTIC', 'DRUG LEVEL ABOVE THERAPEUTIC', 'DRUG LEVEL BELOW THERAPEUTIC', 'INTERNATIONAL NORMALISED RATIO INCREASED', 'INTERNATIONAL NORMALISED RATIO ABNORMAL', 'X-RAY ABNORMAL', 'ANTI-CYCLIC CITRULLINATED PEPTIDE ANTIBODY POSITIVE', 'CONGENITAL ANOMALY')

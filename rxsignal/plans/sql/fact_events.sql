@@ -1,0 +1,4 @@
+SELECT md5(event_id) AS fact_id, event_id, drug_name, reaction_name, patient_age_group, patient_sex,
+       reaction_outcome, CAST(strftime(event_date, '%Y%m%d') AS INTEGER) AS event_date_key,
+       serious AS is_serious, is_fatal, 1 AS event_count, TIMESTAMP '2026-07-03 12:00:00' AS loaded_at
+FROM silver

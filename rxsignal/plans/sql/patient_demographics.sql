@@ -1,0 +1,16 @@
+WITH agg AS (
+    SELECT drug_name, patient_age_group, patient_sex,
+           count(DISTINCT report_id) AS patient_count, count(*) AS event_count,
+           count(*) FILTER (WHERE serious = 1) AS serious_event_count,
+           count(*) FILTER (WHERE is_fatal = 1) AS fatal_event_count,
+           CAST(sum(round(patient_age * 10)) AS BIGINT) AS age10, count(patient_age) AS aged
+    FROM silver
+    WHERE drug_name IN (SELECT drug_name FROM monitored)
+    GROUP BY 1, 2, 3
+    HAVING count(DISTINCT report_id) >= 10
+)
+SELECT drug_name, patient_age_group, patient_sex, patient_count, event_count, serious_event_count,
+       CASE WHEN event_count > 0 THEN ((2 * 100 * 100 * serious_event_count + event_count) // (2 * event_count)) / 100.0 END AS serious_rate_pct, fatal_event_count,
+       CASE WHEN event_count > 0 THEN ((2 * 100 * 100 * fatal_event_count + event_count) // (2 * event_count)) / 100.0 END AS fatal_rate_pct,
+       CASE WHEN aged > 0 THEN ((2 * age10 + aged) // (2 * aged)) / 10.0 END AS avg_patient_age, TIMESTAMP '2026-07-03 12:00:00' AS updated_at
+FROM agg

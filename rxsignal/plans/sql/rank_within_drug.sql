@@ -1,0 +1,17 @@
+SELECT drug_name, reaction_name, reaction_count, rank_within_drug FROM (
+WITH c AS (
+    SELECT drug_name, reaction_name, count(*) AS reaction_count, max(event_date) AS last_observed_date,
+           count(*) FILTER (WHERE serious = 1) AS serious_reaction_count,
+           count(*) FILTER (WHERE is_fatal = 1) AS fatal_reaction_count
+    FROM silver
+    WHERE drug_name IN (SELECT drug_name FROM monitored)
+      AND reaction_name IS NOT NULL AND reaction_name NOT IN ('OFF LABEL USE', 'PRODUCT USE ISSUE', 'PRODUCT USE IN UNAPPROVED INDICATION', 'DRUG USE FOR UNKNOWN INDICATION', 'NO ADVERSE EVENT', 'INCORRECT DOSE ADMINISTERED', 'PRODUCT DOSE OMISSION ISSUE')
+    GROUP BY 1, 2
+),
+t AS (SELECT *, sum(reaction_count) OVER (PARTITION BY drug_name) AS total FROM c)
+SELECT drug_name, reaction_name, reaction_count,
+       CASE WHEN total > 0 THEN ((2 * 100 * 100 * reaction_count + total) // (2 * total)) / 100.0 END AS reaction_frequency_pct,
+       CAST(row_number() OVER (PARTITION BY drug_name ORDER BY reaction_count DESC, reaction_name) AS INTEGER) AS rank_within_drug,
+       last_observed_date, serious_reaction_count, fatal_reaction_count, TIMESTAMP '2026-07-03 12:00:00' AS updated_at
+FROM t
+)

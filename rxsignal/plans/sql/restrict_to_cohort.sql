@@ -1,0 +1 @@
+SELECT * FROM silver WHERE drug_name IN (SELECT drug_name FROM monitored)

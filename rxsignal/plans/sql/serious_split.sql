@@ -1,0 +1,58 @@
+WITH t AS (
+SELECT row_number() OVER (ORDER BY reaction_count DESC, reaction_name) AS position,
+       reaction_name, reaction_count, reaction_frequency_pct, serious_reaction_count, fatal_reaction_count
+FROM (
+WITH c AS (
+    SELECT drug_name, reaction_name, count(*) AS reaction_count, max(event_date) AS last_observed_date,
+           count(*) FILTER (WHERE serious = 1) AS serious_reaction_count,
+           count(*) FILTER (WHERE is_fatal = 1) AS fatal_reaction_count
+    FROM silver
+    WHERE drug_name IN (SELECT drug_name FROM monitored)
+      AND reaction_name IS NOT NULL AND reaction_name NOT IN ('OFF LABEL USE', 'PRODUCT USE ISSUE', 'PRODUCT USE IN UNAPPROVED INDICATION', 'DRUG USE FOR UNKNOWN INDICATION', 'NO ADVERSE EVENT', 'INCORRECT DOSE ADMINISTERED', 'PRODUCT DOSE OMISSION ISSUE')
+    GROUP BY 1, 2
+),
+t AS (SELECT *, sum(reaction_count) OVER (PARTITION BY drug_name) AS total FROM c)
+SELECT drug_name, reaction_name, reaction_count,
+       CASE WHEN total > 0 THEN ((2 * 100 * 100 * reaction_count + total) // (2 * total)) / 100.0 END AS reaction_frequency_pct,
+       CAST(row_number() OVER (PARTITION BY drug_name ORDER BY reaction_count DESC, reaction_name) AS INTEGER) AS rank_within_drug,
+       last_observed_date, serious_reaction_count, fatal_reaction_count, TIMESTAMP '2026-07-03 12:00:00' AS updated_at
+FROM t
+) WHERE drug_name = (SELECT drug_name FROM (
+WITH per AS (
+SELECT drug_name, report_id,
+       max(CASE WHEN serious = 1 THEN 1 ELSE 0 END) AS is_serious,
+       max(CASE WHEN is_fatal = 1 THEN 1 ELSE 0 END) AS is_fatal,
+       max(CASE WHEN is_hospitalized = 1 THEN 1 ELSE 0 END) AS is_hospitalized,
+       max(CASE WHEN is_life_threatening = 1 THEN 1 ELSE 0 END) AS is_life_threatening,
+       max(CASE WHEN is_disability = 1 THEN 1 ELSE 0 END) AS is_disability,
+       max(patient_age) AS patient_age
+FROM silver
+WHERE is_suspect = 1 AND drug_name IS NOT NULL
+GROUP BY drug_name, report_id
+),
+agg AS (
+    SELECT drug_name, count(*) AS total_reports,
+           sum(is_serious) AS serious_reports, sum(is_fatal) AS fatal_reports,
+           sum(is_hospitalized) AS hospitalized_reports, sum(is_life_threatening) AS life_threatening_reports,
+           sum(is_disability) AS disability_reports,
+           CAST(sum(round(patient_age * 10)) AS BIGINT) AS age10, count(patient_age) AS aged
+    FROM per
+    WHERE drug_name IN (SELECT drug_name FROM monitored)
+    GROUP BY drug_name
+    HAVING count(*) >= 30
+)
+SELECT drug_name, total_reports,
+       serious_reports, CASE WHEN total_reports > 0 THEN ((2 * 100 * 100 * serious_reports + total_reports) // (2 * total_reports)) / 100.0 END AS serious_rate_pct,
+       fatal_reports, CASE WHEN total_reports > 0 THEN ((2 * 100 * 100 * fatal_reports + total_reports) // (2 * total_reports)) / 100.0 END AS fatal_rate_pct,
+       hospitalized_reports, CASE WHEN total_reports > 0 THEN ((2 * 100 * 100 * hospitalized_reports + total_reports) // (2 * total_reports)) / 100.0 END AS hospitalization_rate_pct,
+       life_threatening_reports, CASE WHEN total_reports > 0 THEN ((2 * 100 * 100 * life_threatening_reports + total_reports) // (2 * total_reports)) / 100.0 END AS life_threatening_rate_pct,
+       disability_reports, CASE WHEN total_reports > 0 THEN ((2 * 100 * 100 * disability_reports + total_reports) // (2 * total_reports)) / 100.0 END AS disability_rate_pct,
+       CASE WHEN aged > 0 THEN ((2 * age10 + aged) // (2 * aged)) / 10.0 END AS avg_patient_age,
+       TIMESTAMP '2026-07-03 12:00:00' AS updated_at
+FROM agg
+) ORDER BY total_reports DESC, drug_name LIMIT 1)
+ORDER BY reaction_count DESC, reaction_name LIMIT 10
+)
+SELECT 'serious' AS kind, CAST(coalesce(sum(serious_reaction_count), 0) AS BIGINT) AS count FROM t
+UNION ALL
+SELECT 'non_serious' AS kind, CAST(coalesce(sum(reaction_count - serious_reaction_count), 0) AS BIGINT) AS count FROM t
