@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxsignal.functions import cleaning as C
@@ -38,24 +38,29 @@ def filter_eligible(bronze: DataFrame, as_of: date, years: int = ELIGIBLE_YEARS)
 
 
 def dedup_latest(eligible: DataFrame) -> DataFrame:
-    """One row per (report, raw drug, raw reaction): the latest-loaded one.
+    """One row per (report, raw drug, raw reaction): the latest-loaded one, ties broken by ``DEDUP_ORDER``.
 
-    Written as an aggregation of ``max(struct(order..., row...))`` rather than a
-    window: Spark then reduces each group inside every map task before the
-    shuffle, so a key repeated millions of times (a hot report or a replayed load)
-    costs one row per task, not one task holding the whole group.
+    Written as ``row_number() == 1`` so Spark plans a group limit on both sides of
+    the shuffle: every map task first keeps only its best row per key, so a key
+    repeated millions of times (a replayed load, a hot report) sends at most one
+    row per task to its reducer instead of piling the whole group into one task.
     """
-    rest = [c for c in eligible.columns if c not in DEDUP_KEYS and c not in DEDUP_ORDER]
-    ranked = F.max(F.struct(*[F.col(c) for c in DEDUP_ORDER], *[F.col(c) for c in rest])).alias("_row")
-    out = eligible.groupBy(*DEDUP_KEYS).agg(ranked)
-    return out.select(*DEDUP_KEYS, "_row.*").select(*eligible.columns)
+    order = [F.col(c).desc_nulls_last() for c in DEDUP_ORDER]
+    w = Window.partitionBy(*DEDUP_KEYS).orderBy(*order)
+    return eligible.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def clean_columns(rows: DataFrame, now: datetime) -> DataFrame:
-    """The silver projection of deduplicated bronze rows, plus ``drug_name_clean`` for the synonym join."""
-    years = C.age_in_years(F.col("patient_onsetage"), F.col("patient_onsetage_unit"))
-    event = C.strict_date(F.col("event_date"))
-    report = C.strict_date(F.col("report_date"))
+def clean_columns(rows: DataFrame, now: datetime, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The silver projection of deduplicated bronze rows, plus ``drug_name_clean`` for the synonym join.
+
+    Columns named in ``keep`` are carried through unchanged.
+    """
+    rows = rows.withColumns({
+        "_years": C.age_in_years(F.col("patient_onsetage"), F.col("patient_onsetage_unit")),
+        "_event": C.strict_date(F.col("event_date")),
+        "_report": C.strict_date(F.col("report_date")),
+    })
+    years, event, report = F.col("_years"), F.col("_event"), F.col("_report")
     return rows.select(
         C.event_key(F.col("safetyreportid"), F.col("drug_name"), F.col("reaction_name")).alias("event_id"),
         F.col("safetyreportid").alias("report_id"),
@@ -86,10 +91,11 @@ def clean_columns(rows: DataFrame, now: datetime) -> DataFrame:
         C.days_between(report, event).alias("days_to_event"),
         "loaded_at", "source_drug", "source_date",
         F.lit(now).cast("timestamp_ntz").alias("built_at"),
+        *keep,
     )
 
 
-def canonicalize(cleaned: DataFrame, synonyms: DataFrame) -> DataFrame:
+def canonicalize(cleaned: DataFrame, synonyms: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Canonical ``drug_name``: the synonym of the cleaned name, else the cleaned name, else the raw name.
 
     ``synonyms`` must be the checked, distinct seed (see ``checked_synonyms``); it is
@@ -100,7 +106,7 @@ def canonicalize(cleaned: DataFrame, synonyms: DataFrame) -> DataFrame:
     joined = cleaned.join(syn, "drug_name_clean", "left")
     return joined.withColumn(
         "drug_name", C.canonical_drug(F.col("_canonical"), F.col("drug_name_clean"), F.col("drug_name_raw"))
-    ).select(*SILVER_COLUMNS)
+    ).select(*SILVER_COLUMNS, *keep)
 
 
 def build_silver(bronze: DataFrame, synonyms: DataFrame, as_of: date, now: datetime) -> DataFrame:
