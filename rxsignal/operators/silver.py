@@ -45,7 +45,10 @@ def dedup_latest(eligible: DataFrame) -> DataFrame:
     repeated millions of times (a replayed load, a hot report) sends at most one
     row per task to its reducer instead of piling the whole group into one task.
     """
-    order = [F.col(c).desc_nulls_last() for c in DEDUP_ORDER]
+    rest = [c for c in eligible.columns if c not in DEDUP_KEYS and c not in DEDUP_ORDER]
+    # Rows tied on the rule are normally identical; ordering on the remaining columns
+    # makes the choice deterministic when they are not.
+    order = [F.col(c).desc_nulls_last() for c in (*DEDUP_ORDER, *rest)]
     w = Window.partitionBy(*DEDUP_KEYS).orderBy(*order)
     return eligible.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
