@@ -2,12 +2,14 @@
 
 Each ``sql/<query>.sql`` file states what one job returns over the input tables
 (registered as views under their names). Files may use the shared definitions in
-``sql/_silver.sql`` (the cleaned table as ``silver`` and the cohort as
-``monitored``); those are prepended as common table expressions.
+``sql/_silver.sql`` (``eligible`` and ``latest`` bronze rows, the cleaned table as
+``silver`` and the cohort as ``monitored``); those are prepended as common table
+expressions.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 SQL_PACKAGE = "rxsignal.plans.sql"
@@ -21,7 +23,7 @@ def _read(name: str) -> str:
 def query_sql(name: str) -> str:
     """The reference SQL of one query, with the shared definitions it uses prepended."""
     body = _read(f"{name}.sql")
-    if "silver" not in body and "monitored" not in body:
+    if not re.search(r"\b(silver|monitored|eligible|latest)\b", body):
         return body
     return f"WITH {_read(SHARED)}\nSELECT * FROM (\n{body}\n)"
 

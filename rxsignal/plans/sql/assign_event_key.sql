@@ -1,0 +1,3 @@
+SELECT safetyreportid, drug_name, reaction_name,
+       md5(concat_ws('||', safetyreportid, drug_name, coalesce(reaction_name, 'NO_REACTION'))) AS event_id
+FROM latest

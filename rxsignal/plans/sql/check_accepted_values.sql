@@ -1,0 +1,7 @@
+SELECT 'patient_age_group' AS column_name, patient_age_group AS value, count(*) AS rows FROM silver
+WHERE patient_age_group NOT IN ('0-18', '19-40', '41-60', '60+', 'Unknown') GROUP BY 1, 2
+UNION ALL
+SELECT 'patient_sex', patient_sex, count(*) FROM silver WHERE patient_sex NOT IN ('Male', 'Female', 'Unknown') GROUP BY 1, 2
+UNION ALL
+SELECT 'reaction_outcome', reaction_outcome, count(*) FROM silver
+WHERE reaction_outcome NOT IN ('Fatal', 'Serious', 'Hospitalized', 'Disability', 'Congenital Anomaly', 'Other') GROUP BY 1, 2

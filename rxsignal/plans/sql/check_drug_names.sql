@@ -1,0 +1,2 @@
+SELECT event_id, drug_name_raw, drug_name FROM silver
+WHERE drug_name IS NULL OR trim(drug_name) = '' OR regexp_full_match(drug_name, '[0-9 .]*')

@@ -1,0 +1,25 @@
+WITH s AS (
+    SELECT count(*) AS n, count(DISTINCT report_id) AS reports, count(DISTINCT drug_name) AS drugs,
+           count(DISTINCT reaction_name) AS reactions,
+           count(*) FILTER (WHERE patient_sex = 'Unknown') AS sex_unknown,
+           count(*) FILTER (WHERE patient_age IS NULL) AS age_null,
+           count(*) FILTER (WHERE reaction_name IS NULL) AS reaction_null,
+           count(DISTINCT event_id) AS ids, min(received_date) AS dmin, max(received_date) AS dmax
+    FROM silver
+)
+SELECT 'bronze_rows' AS metric, 'bronze' AS scope, CAST(count(*) AS DOUBLE) AS value,
+       CAST(NULL AS DOUBLE) AS value_pct, CAST(NULL AS VARCHAR) AS detail FROM bronze_reports
+UNION ALL SELECT 'silver_rows', 'silver', n, NULL, NULL FROM s
+UNION ALL SELECT 'silver_distinct_reports', 'silver', reports, NULL, NULL FROM s
+UNION ALL SELECT 'silver_distinct_drugs', 'silver', drugs, NULL, NULL FROM s
+UNION ALL SELECT 'silver_distinct_reactions', 'silver', reactions, NULL, NULL FROM s
+UNION ALL SELECT 'pct_patient_sex_unknown', 'silver', sex_unknown,
+    CASE WHEN n > 0 THEN ((20000 * sex_unknown + n) // (2 * n)) / 100.0 END, NULL FROM s
+UNION ALL SELECT 'pct_patient_age_null', 'silver', age_null,
+    CASE WHEN n > 0 THEN ((20000 * age_null + n) // (2 * n)) / 100.0 END, NULL FROM s
+UNION ALL SELECT 'pct_reaction_name_null', 'silver', reaction_null,
+    CASE WHEN n > 0 THEN ((20000 * reaction_null + n) // (2 * n)) / 100.0 END, NULL FROM s
+UNION ALL SELECT 'event_id_duplicate_rate', 'silver', n - ids,
+    CASE WHEN n > 0 THEN ((2000000 * (n - ids) + n) // (2 * n)) / 10000.0 END, NULL FROM s
+UNION ALL SELECT 'received_date_min', 'silver', NULL, NULL, strftime(dmin, '%Y-%m-%d') FROM s
+UNION ALL SELECT 'received_date_max', 'silver', NULL, NULL, strftime(dmax, '%Y-%m-%d') FROM s

@@ -1,0 +1,7 @@
+WITH b AS (SELECT min(received_date) AS lo, max(received_date) AS hi FROM silver),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day_date FROM b),
+per AS (SELECT received_date, count(DISTINCT report_id) AS n FROM silver GROUP BY 1)
+SELECT CAST(strftime(day_date, '%Y%m%d') AS INTEGER) AS date_key, day_date, year(day_date) AS year,
+       month(day_date) AS month, day(day_date) AS day, isodow(day_date) AS iso_weekday,
+       isodow(day_date) IN (6, 7) AS is_weekend, coalesce(per.n, 0) AS reports_received
+FROM days LEFT JOIN per ON days.day_date = per.received_date

@@ -1,0 +1,9 @@
+WITH d AS (
+    SELECT drug_name, count(DISTINCT drug_name_raw) AS raw_spellings, min(received_date) AS first_received,
+           count(DISTINCT report_id) AS reports
+    FROM silver GROUP BY drug_name
+),
+syn AS (SELECT canonical_name, count(DISTINCT drug_name_variant) AS n FROM drug_synonyms GROUP BY 1)
+SELECT d.drug_name, d.drug_name IN (SELECT drug_name FROM monitored) AS is_monitored,
+       coalesce(syn.n, 0) AS synonym_count, d.raw_spellings, d.first_received, d.reports
+FROM d LEFT JOIN syn ON d.drug_name = syn.canonical_name

@@ -1,0 +1,5 @@
+SELECT drug_name, CAST(date_trunc('month', event_date) AS DATE) AS month, count(*) AS events,
+       count(*) FILTER (WHERE serious = 1) AS serious_events, count(*) FILTER (WHERE is_fatal = 1) AS fatal_events
+FROM silver
+WHERE event_date BETWEEN DATE '2023-07-01' AND DATE '2026-06-30'
+GROUP BY 1, 2

@@ -1,0 +1 @@
+SELECT event_id, event_date, report_date FROM silver WHERE event_date > DATE '2026-07-01'
