@@ -1,0 +1,14 @@
+WITH r AS (SELECT * FROM silver WHERE drug_name IN (SELECT drug_name FROM monitored)),
+per AS (SELECT drug_name, reaction_outcome, count(*) AS n FROM r GROUP BY 1, 2),
+m AS (
+    SELECT drug_name, map_from_entries(list(struct_pack(k := reaction_outcome, v := n))) AS outcome_distribution
+    FROM per GROUP BY 1
+),
+t AS (
+    SELECT drug_name, count(*) AS events,
+           count(*) FILTER (WHERE is_fatal = 1) AS fatal_events,
+           count(*) FILTER (WHERE serious = 1 AND is_fatal <> 1) AS serious_non_fatal_events,
+           count(*) FILTER (WHERE serious <> 1) AS non_serious_events
+    FROM r GROUP BY 1
+)
+SELECT t.*, m.outcome_distribution FROM t JOIN m USING (drug_name)
