@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rxsignal.llm.frames import without
+from rxsignal.llm.frames import materialize, without
 from rxsignal.llm.text import text_blocks
 from rxsignal.llm.url_rules import host_and_path
 
@@ -99,7 +99,7 @@ def identify_languages(pages: DataFrame, model: dict[str, np.ndarray], text: str
     right = F.transform(known, lambda n: F.when(F.array_contains(known, said), F.log(
         F.when(n == said, F.lit(trust)).otherwise(F.lit((1 - trust) / max(len(names) - 1, 1) + 1e-9)))).otherwise(0.0))
     add = lambda a, b: F.zip_with(a, b, lambda x, y: x + y)
-    evidence = seen.withColumn("logs of the page", add(F.col("logs of the page"), right))
+    evidence = materialize(seen.withColumn("logs of the page", add(F.col("logs of the page"), right)), "evidence")
 
     # Sums of the pages' chances by host, then by suffix and over all, each drawn towards the next.
     counts = evidence.select(F.col("host of the page").alias("host"), F.col("suffix of the page").alias("suffix"), _shares(F.col("logs of the page")).alias("p"))

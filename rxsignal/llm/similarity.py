@@ -162,7 +162,9 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, to
 
     bands = copies.select("copy", F.posexplode(F.array(*[
         F.xxhash64(F.lit(i), F.substring("minhash", 1 + 2 * ROWS * i, 2 * ROWS)) for i in range(BANDS)]))).select("copy", F.col("col").alias("bucket"))
-    centres = bands.groupBy("bucket").agg(*[F.min(F.struct(F.xxhash64("copy", "bucket", F.lit(i)), "copy"))["copy"].alias(f"c{i}") for i in range(2)],
+    # One centre by an order that all buckets share, so that links repeat, and one by the bucket's own.
+    orders = {"c0": F.xxhash64("copy"), "c1": F.xxhash64("copy", "bucket")}
+    centres = bands.groupBy("bucket").agg(*[F.min(F.struct(order, "copy"))["copy"].alias(name) for name, order in orders.items()],
                                           F.count("*").alias("n")).filter("n > 1")
     pairs = bands.join(centres, "bucket").select("copy", F.explode(F.array("c0", "c1")).alias("centre")).filter("copy <> centre").select(
         F.least("copy", "centre").alias("a"), F.greatest("copy", "centre").alias("b")).distinct()
