@@ -24,7 +24,7 @@ from rxsignal.llm.frames import text_bytes, without
 
 LEAF_WORDS = 8
 LEAF_CHARS = 8  # of the fingerprint
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 4 << 20
 _LEAVES = re.compile(rf"(?:\s*\S+){{1,{LEAF_WORDS}}}|\s+")
 
 

@@ -108,7 +108,7 @@ def _fold_end(out: list[list]) -> bool:
     """Merge the end of the expression with an equal part just before it, if there is one."""
     for n in range(1, min(_PERIOD, len(out) - 1) + 1):
         end = tuple(p for x in out[-n:] for p in x[0])
-        if out[-n - 1][0] == end:
+        if out[-n - 1][0] == end or n == 1 and len(out[-2][0]) > 1 and out[-2][0][-1:] == end:  # any slot of a group may repeat
             del out[-n:]
             out[-1][1] = True
             return True
