@@ -290,7 +290,7 @@ def validation_summary(validated: DataFrame, sample: int = 5) -> DataFrame:
     )
 
 
-def quarantine_rows(failed: DataFrame, run_id: str, now: datetime) -> DataFrame:
+def quarantine_rows(failed: DataFrame, run_id: str | Column, now: datetime) -> DataFrame:
     """Rejected rows with their errors and lineage, for the quarantine table."""
     return failed.select(
         "page_id", "report_pos", "drug_pos", "reaction_pos", "safetyreportid", "errors",

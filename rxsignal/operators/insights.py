@@ -56,14 +56,14 @@ def outcome_distribution(silver: DataFrame, monitored: DataFrame) -> DataFrame:
 def drug_event_span(silver: DataFrame, monitored: DataFrame) -> DataFrame:
     """Per monitored drug: congenital-anomaly rows and rate, approximate distinct reports, event-date span.
 
-    The distinct-report count is a HyperLogLog estimate, which needs no shuffle of
-    report ids and stays within about 1% of the exact count.
+    The distinct-report count comes from a theta sketch, which needs no shuffle of
+    report ids, is exact for small counts and within about 3% for large ones.
     """
     rows = restrict_to_cohort(silver, monitored)
     agg = rows.groupBy("drug_name").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("reaction_outcome") == "Congenital Anomaly").alias("congenital_anomaly_events"),
-        F.approx_count_distinct("report_id", 0.01).alias("unique_patients_approx"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("report_id")).alias("unique_patients_approx"),
         F.min("event_date").alias("date_first_event"),
         F.max("event_date").alias("date_last_event"),
     )
@@ -125,7 +125,7 @@ def drug_dimension(silver: DataFrame, monitored: DataFrame, synonyms: DataFrame)
     syn = (synonyms.groupBy(F.col("canonical_name").alias("drug_name"))
            .agg(F.count_distinct("drug_name_variant").alias("synonym_count")))
     cohort = monitored.select("drug_name").dropDuplicates().withColumn("_m", F.lit(True))
-    out = agg.join(F.broadcast(syn), "drug_name", "left").join(F.broadcast(cohort), "drug_name", "left")
+    out = agg.join(syn, "drug_name", "left").join(cohort, "drug_name", "left")
     return out.select(
         "drug_name", F.coalesce("_m", F.lit(False)).alias("is_monitored"),
         F.coalesce("synonym_count", F.lit(0)).cast("long").alias("synonym_count"),
@@ -176,8 +176,9 @@ def reporting_anomalies(silver: DataFrame, history_months: int = 6, z_threshold:
                         min_reports: int = 5) -> DataFrame:
     """Months where a drug's, or a drug–reaction pair's, report volume departs from its recent history.
 
-    Volumes are distinct reports per receipt month. For each key, months are
-    filled in (a month with no reports counts 0) and compared with the mean and
+    Volumes are distinct reports per receipt month. Each key has a
+    row for every month of the table (one with no reports counts 0, also before the
+    key's first report, so a sudden newcomer stands out), compared with the mean and
     standard deviation of the ``history_months`` months before; a month is an
     anomaly when it has at least ``min_reports`` reports and lies ``z_threshold``
     standard deviations above that baseline (with the deviation floored at 1 so a
@@ -195,10 +196,11 @@ def reporting_anomalies(silver: DataFrame, history_months: int = 6, z_threshold:
                   .withColumn("level", F.lit("drug_reaction")))
     volumes = drug_level.unionByName(pair_level)
     keys = ["level", "drug_name", "reaction_name"]
-    span = volumes.groupBy(*keys).agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
-    grid = span.select(*keys, F.explode(F.sequence("lo", "hi", F.expr("interval 1 month"))).alias("month"))
-    filled = (grid.join(volumes, keys + ["month"], "left")
-              .withColumn("reports", F.coalesce("reports", F.lit(0)).cast("long")))
+    first, last = base.agg(F.min("month"), F.max("month")).first()
+    months = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("interval 1 month"))
+    grid = volumes.select(*keys).distinct().select(*keys, F.explode(months).alias("month"), F.lit(0).cast("long").alias("reports"))
+    filled = (volumes.select(*keys, "month", "reports").unionByName(grid)
+              .groupBy(*keys, "month").agg(F.sum("reports").alias("reports")))
     w = (Window.partitionBy(*keys).orderBy("month").rowsBetween(-history_months, -1))
     scored = filled.withColumns({
         "baseline_months": F.count("reports").over(w),
@@ -206,7 +208,7 @@ def reporting_anomalies(silver: DataFrame, history_months: int = 6, z_threshold:
         "baseline_std": F.coalesce(F.stddev_pop("reports").over(w), F.lit(0.0)),
     })
     z = (F.col("reports") - F.col("baseline_mean")) / F.greatest(F.col("baseline_std"), F.lit(1.0))
-    return scored.withColumn("z_score", F.round(z, 3)).withColumn(
+    return scored.filter("reports > 0").withColumn("z_score", F.round(z, 3)).withColumn(
         "is_anomaly",
         (F.col("baseline_months") >= history_months) & (F.col("reports") >= min_reports)
         & (F.col("z_score") >= z_threshold),

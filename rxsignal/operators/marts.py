@@ -38,10 +38,9 @@ def _any1(c: str) -> Column:
 def restrict_to_cohort(df: DataFrame, monitored: DataFrame, column: str = "drug_name") -> DataFrame:
     """Rows whose drug is one of the monitored drugs (exact match); a name listed twice keeps rows once.
 
-    ``monitored`` is a checked seed (see ``checked_small``), so the semi-join is a broadcast.
     """
     names = monitored.select(F.col("drug_name").alias(column)).dropDuplicates()
-    return df.join(F.broadcast(names), column, "left_semi")
+    return df.join(names, column, "left_semi")
 
 
 def exclude_terms(silver: DataFrame, terms: str | tuple[str, ...] = "long") -> DataFrame:
@@ -172,11 +171,6 @@ def report_drug_sets(silver: DataFrame) -> DataFrame:
                  F.max("serious").alias("s"), F.max("is_fatal").alias("f")))
 
 
-def report_flags(silver: DataFrame) -> DataFrame:
-    """Greatest serious and fatal codes per report over all of its rows."""
-    return silver.groupBy("report_id").agg(F.max("serious").alias("s"), F.max("is_fatal").alias("f"))
-
-
 def pairs_from_sets(sets: DataFrame) -> DataFrame:
     """Unordered pairs (drug_1 < drug_2) from each report's sorted drug set, once per report."""
     d = F.col("drugs")

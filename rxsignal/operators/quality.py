@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxsignal.functions.cleaning import AGE_GROUPS, OUTCOME_DOMAIN, SEX_DOMAIN
@@ -245,3 +245,30 @@ def data_test_results(tables: dict[str, DataFrame], bronze: DataFrame, now: date
         F.when(F.col("status") == "pass", F.lit(0)).otherwise(F.lit(1)).cast("long").alias("failures"),
         "status")
     return counted.unionByName(fresh)
+
+
+def run_verdict(results: DataFrame, run_id: str) -> DataFrame:
+    """Verdict of a run from its data-test results, one row per tested table.
+
+    A failed or errored check fails its table, and one failed table fails the run.
+    """
+    parts = F.split("check_name", ":")
+    table = F.when(F.col("check_name").startswith("freshness"), F.lit("bronze_reports")).otherwise(parts[1])
+    named = lambda *status: F.array_sort(F.collect_list(F.when(F.col("status").isin(*status), F.col("check_name"))))
+    tables = results.groupBy(table.alias("table_name")).agg(
+        F.count("*").alias("checks"), F.coalesce(F.sum("failures"), F.lit(0)).cast("long").alias("failures"),
+        named("fail", "error").alias("failed_checks"), named("warn").alias("warned_checks"))
+    level = F.when(F.size("failed_checks") > 0, 2).when(F.size("warned_checks") > 0, 1).otherwise(0)
+    names_of = F.array(F.lit("pass"), F.lit("warn"), F.lit("fail"))
+    whole = F.max(level).over(Window.partitionBy(F.lit(0)))  # a row for each tested table, about ten
+    return tables.select(F.lit(run_id).alias("run_id"), "*", names_of[level].alias("table_status"), names_of[whole].alias("run_status"))
+
+
+def rejected_reports(rejects: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Per report with rejected rows: their number, the fields at fault, the searches and runs they came from."""
+    names = lambda c: F.array_sort(F.collect_set(c))
+    rows = rejects.groupBy("safetyreportid").agg(
+        F.count("*").alias("rejected_rows"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("errors")))).alias("errors"),
+        names("source_drug").alias("source_drugs"), F.min("ingestion_batch_id").alias("first_run"), F.max("ingestion_batch_id").alias("last_run"))
+    loaded = bronze.select("safetyreportid").distinct().withColumn("is_loaded", F.lit(True))
+    return rows.join(loaded, "safetyreportid", "left").withColumn("is_loaded", F.coalesce("is_loaded", F.lit(False)))

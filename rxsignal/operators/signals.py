@@ -14,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxsignal.functions.terms import TERM_LISTS
 from rxsignal.functions import statistics as S
 from rxsignal.functions.rounding import pct_half_up
 from rxsignal.operators.marts import exclude_terms, restrict_to_cohort
@@ -42,29 +43,34 @@ def suspect_reactions(silver: DataFrame, terms: str = "long", suspects: DataFram
     return reactions.join(universe, "report_id", "left_semi")
 
 
+def report_sets(silver: DataFrame, terms: str = "long") -> DataFrame:
+    """One row per report with a suspect drug: its suspect drugs and its clinical reactions, each once."""
+    suspect = F.when(F.col("is_suspect") == 1, F.col("drug_name"))
+    reaction = F.when(~F.col("reaction_name").isin(*TERM_LISTS[terms]), F.col("reaction_name"))
+    return (silver.groupBy("report_id")
+            .agg(F.collect_set(suspect).alias("drugs"), F.collect_set(reaction).alias("reactions"))
+            .filter(F.size("drugs") > 0))
+
+
 def contingency_table(silver: DataFrame, monitored: DataFrame, min_a: int = MIN_A, min_drug: int = MIN_DRUG,
                       min_reaction: int = MIN_REACTION) -> DataFrame:
     """The 2x2 report counts per monitored suspect drug and reaction, with margins and the total.
 
-    ``N`` is computed first as one number (a single scalar reaches the driver) and
-    enters the plan as a literal. The joint counts come from joining suspect drugs
-    and reactions on ``report_id``; both sides are already distinct per report, so
-    a plain count is a distinct-report count, and Spark pre-aggregates it in each
-    task before the shuffle on (drug, reaction).
+    All counts come from one row per report, so reports are shuffled once. Pairs
+    are formed only for monitored drugs that have enough reports; the margins and
+    the total, a single number that reaches the driver, cover all drugs.
     """
-    susp = suspect_pairs(silver)
-    rxn = suspect_reactions(silver, "long", susp)
-    n_total = susp.select("report_id").dropDuplicates().count()
-    drug_tot = susp.groupBy("drug_name").agg(F.count(F.lit(1)).alias("n_drug"))
-    reaction_tot = rxn.groupBy("reaction_name").agg(F.count(F.lit(1)).alias("n_reaction"))
-    both = (susp.join(rxn, "report_id")
-            .groupBy("drug_name", "reaction_name").agg(F.count(F.lit(1)).alias("reports_with_both"))
-            .filter(F.col("reports_with_both") >= min_a))
-    cells = (both.join(drug_tot, "drug_name").join(reaction_tot, "reaction_name")
-             .withColumn("n_total", F.lit(n_total).cast("long")))
-    cells = restrict_to_cohort(cells, monitored).filter(
-        (F.col("n_drug") >= min_drug) & (F.col("n_reaction") >= min_reaction))
-    a, nd, nr, n = (F.col(c) for c in ("reports_with_both", "n_drug", "n_reaction", "n_total"))
+    reports = report_sets(silver)
+    n_total = reports.count()
+    drug_tot = (restrict_to_cohort(reports.select(F.explode("drugs").alias("drug_name")), monitored)
+                .groupBy("drug_name").agg(F.count(F.lit(1)).alias("n_drug")).filter(F.col("n_drug") >= min_drug))
+    reaction_tot = (reports.select(F.explode("reactions").alias("reaction_name"))
+                    .groupBy("reaction_name").agg(F.count(F.lit(1)).alias("n_reaction")).filter(F.col("n_reaction") >= min_reaction))
+    cells = (reports.select(F.explode("drugs").alias("drug_name"), "reactions").join(drug_tot, "drug_name")
+             .select("drug_name", "n_drug", F.explode("reactions").alias("reaction_name"))
+             .groupBy("drug_name", "n_drug", "reaction_name").agg(F.count(F.lit(1)).alias("reports_with_both")))
+    cells = cells.filter(F.col("reports_with_both") >= min_a).join(reaction_tot, "reaction_name")
+    a, nd, nr, n = F.col("reports_with_both"), F.col("n_drug"), F.col("n_reaction"), F.lit(n_total).cast("long")
     return cells.select(
         "drug_name", "reaction_name", a.alias("reports_with_both"),
         (nd - a).alias("b"), (nr - a).alias("c"), (n - nd - (nr - a)).alias("d"),

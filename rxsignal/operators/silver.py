@@ -30,7 +30,10 @@ def eligibility_cutoff(as_of: date, years: int = ELIGIBLE_YEARS) -> Column:
 def filter_eligible(bronze: DataFrame, as_of: date, years: int = ELIGIBLE_YEARS) -> DataFrame:
     """Rows with a report id, a drug name and a valid receipt date on or after ``as_of`` minus ``years``."""
     received = C.strict_date(F.col("received_date"))
+    # Valid dates sort as their text does; comparing the text lets the scan skip old data.
+    earliest = F.date_format(eligibility_cutoff(as_of, years), "yyyyMMdd")
     return bronze.filter(
+        (F.col("received_date") >= earliest) &
         F.col("safetyreportid").isNotNull()
         & F.col("drug_name").isNotNull()
         & (received >= eligibility_cutoff(as_of, years))
@@ -104,7 +107,7 @@ def canonicalize(cleaned: DataFrame, synonyms: DataFrame, keep: tuple[str, ...]
     ``synonyms`` must be the checked, distinct seed (see ``checked_synonyms``); it is
     bounded in size, so it is broadcast and the join never shuffles the big side.
     """
-    syn = F.broadcast(synonyms.select(F.col("drug_name_variant").alias("drug_name_clean"),
+    syn = (synonyms.select(F.col("drug_name_variant").alias("drug_name_clean"),
                                       F.col("canonical_name").alias("_canonical")))
     joined = cleaned.join(syn, "drug_name_clean", "left")
     return joined.withColumn(
@@ -135,8 +138,3 @@ def merge_silver(target: DataFrame, increment: DataFrame) -> DataFrame:
     """Upsert by ``event_id``: increment rows replace matching target rows, new keys are added, none deleted."""
     kept = target.join(increment.select("event_id"), "event_id", "left_anti")
     return kept.select(*SILVER_COLUMNS).unionByName(increment.select(*SILVER_COLUMNS))
-
-
-def dedup_rank(df: DataFrame) -> DataFrame:
-    """Adds ``_rank``, a struct ordered like the dedup rule, for comparing a stored row with an incoming one."""
-    return df.withColumn("_rank", F.struct(*[F.col(c) for c in DEDUP_ORDER]))

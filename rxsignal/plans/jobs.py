@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rxsignal.functions import cleaning as C
 from rxsignal.operators import ingest, insights, marts, quality, serving, signals, silver as silver_ops
 from rxsignal.plans.workspace import GOLD_BUILDERS, GOLD_TABLES, RunSettings, Workspace
+from rxsignal.sources.runs import read_runs, write_run
 from rxsignal.sources import pages as pages_src
 from rxsignal.sources.seeds import seed_summary
 from rxsignal.sources.tables import publish
@@ -95,7 +96,7 @@ def normalize_drug_names(spark: SparkSession, folder: str) -> DataFrame:
 def canonicalize_drugs(spark: SparkSession, folder: str) -> DataFrame:
     ws = Workspace(spark, folder)
     names = ws.bronze().select("drug_name").filter(F.col("drug_name").isNotNull()).dropDuplicates()
-    syn = F.broadcast(ws.synonyms().select(F.col("drug_name_variant").alias("_clean"), "canonical_name"))
+    syn = ws.synonyms().select(F.col("drug_name_variant").alias("_clean"), "canonical_name")
     cleaned = names.select("drug_name", C.upper_trim(F.col("drug_name")).alias("drug_name_raw"),
                            C.clean_drug_name(F.col("drug_name")).alias("_clean"))
     return cleaned.join(syn, "_clean", "left").select(
@@ -431,13 +432,33 @@ def cap_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Failed rows of this run, published as the run's slice of the quarantine table."""
+    """Failed rows of this run, stored in the quarantine table in place of what the run stored before."""
     ws = Workspace(spark, folder)
     s = ws.settings
     _, failed = ingest.split_validated(ingest.validate_rows(ingest.flatten_reports(ws.pages())))
     rows = ingest.quarantine_rows(failed, s.run_id, s.now)
-    path = publish(rows, f"{ws.root}/quarantine/run={s.run_id}")
-    return spark.read.parquet(path)
+    table = f"{ws.root}/quarantine"
+    write_run(rows, table, "ingestion_batch_id")
+    return read_runs(spark, table, rows.schema).filter(F.col("ingestion_batch_id") == s.run_id)
+
+
+def rejected_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports with rejected rows over all load runs, one run per search-window end."""
+    ws = Workspace(spark, folder)
+    _, failed = ingest.split_validated(ingest.validate_rows(ingest.flatten_reports(ws.pages())))
+    rows = ingest.quarantine_rows(failed, F.col("window_end"), ws.settings.now)
+    table = f"{ws.root}/quarantine-by-window"
+    write_run(rows, table, "ingestion_batch_id")
+    return quality.rejected_reports(read_runs(spark, table, rows.schema), ws.bronze())
+
+
+def run_verdict(spark: SparkSession, folder: str) -> DataFrame:
+    """The recorded verdict of this run's data tests, for each table and the whole run."""
+    ws = Workspace(spark, folder)
+    rows = quality.run_verdict(run_data_tests(spark, folder), ws.settings.run_id)
+    table = f"{ws.root}/verdicts"
+    write_run(rows, table, "run_id")
+    return read_runs(spark, table, rows.schema).filter(F.col("run_id") == ws.settings.run_id)
 
 
 def load_seeds(spark: SparkSession, folder: str) -> DataFrame:

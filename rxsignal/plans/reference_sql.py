@@ -1,37 +1,16 @@
-"""Reference SQL for the jobs, in DuckDB's dialect, used to check them in tests.
+"""Reference SQL for column rules, in DuckDB's dialect, used to check the jobs in tests.
 
 Each ``sql/<query>.sql`` file states what one job returns over the input tables
-(registered as views under their names). Files may use the shared definitions in
-``sql/_silver.sql`` (``eligible`` and ``latest`` bronze rows, the cleaned table as
-``silver`` and the cohort as ``monitored``); those are prepended as common table
-expressions.
+(registered as views under their names).
 """
 
 from __future__ import annotations
 
-import re
 from importlib import resources
 
 SQL_PACKAGE = "rxsignal.plans.sql"
-SHARED = "_silver.sql"
-
-
-def _read(name: str) -> str:
-    return resources.files(SQL_PACKAGE).joinpath(name).read_text(encoding="utf-8").strip().rstrip(";")
-
-
-def query_sql(name: str) -> str:
-    """The reference SQL of one query, with the shared definitions it uses prepended."""
-    body = _read(f"{name}.sql")
-    if not re.search(r"\b(silver|monitored|eligible|latest)\b", body):
-        return body
-    return f"WITH {_read(SHARED)}\nSELECT * FROM (\n{body}\n)"
 
 
 def reference_sql() -> dict[str, str]:
-    out = {}
-    for entry in resources.files(SQL_PACKAGE).iterdir():
-        n = entry.name
-        if n.endswith(".sql") and not n.startswith("_"):
-            out[n[:-4]] = query_sql(n[:-4])
-    return dict(sorted(out.items()))
+    files = [f for f in resources.files(SQL_PACKAGE).iterdir() if f.name.endswith(".sql")]
+    return {f.name[:-4]: f.read_text(encoding="utf-8").strip().rstrip(";") for f in sorted(files, key=lambda f: f.name)}

@@ -12,14 +12,16 @@ import hashlib
 import threading
 import uuid
 from dataclasses import dataclass, field
+from functools import cached_property
 from datetime import date, datetime
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxsignal.operators import marts, quality, signals
 from rxsignal.operators.silver import build_silver
-from rxsignal.sources.seeds import checked_small, checked_synonyms
+from rxsignal.sources.seeds import checked_synonyms
 from rxsignal.sources.tables import publish, read_input, work_root
 
 # Logical time of the scheduled run. Jobs never read the clock, so a rerun with the
@@ -40,6 +42,9 @@ class RunSettings:
     run_id: str = field(default_factory=lambda: run_id_for(DEFAULT_RUN_TIME))
 
 
+# What the materialized tables are built from.
+STORED_INPUTS = ("bronze_reports", "drug_synonyms", "monitored_drugs", "positive_controls")
+
 _LOCK = threading.Lock()
 _MATERIALIZED: dict[tuple, str] = {}
 
@@ -68,16 +73,25 @@ class Workspace:
         return checked_synonyms(self.table("drug_synonyms"))
 
     def monitored(self) -> DataFrame:
-        return checked_small(self.table("monitored_drugs"), "monitored_drugs")
+        return self.table("monitored_drugs")
 
     def controls(self) -> DataFrame:
-        return checked_small(self.table("positive_controls"), "positive_controls")
+        return self.table("positive_controls")
+
+    @cached_property
+    def input_state(self) -> tuple:
+        """Number, total size and newest time of the inputs' files, so that a replaced table is noticed."""
+        files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                 .load([f"{self.folder}/{name}.parquet" for name in STORED_INPUTS])
+                 .select("path", "length", "modificationTime"))
+        return tuple(files.agg(F.count("*"), F.sum("length"), F.max("modificationTime"),
+                               F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
 
     # materialized tables
     def materialized(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Build ``name`` once per folder and settings, publish it, and read the published version."""
+        """Build ``name`` once per state of the inputs and settings, publish it, and read the published version."""
         s = self.settings
-        key = (self.root, name, s.as_of, s.now, s.run_id)
+        key = (self.root, self.input_state, name, s.as_of, s.now, s.run_id)
         with _LOCK:
             path = _MATERIALIZED.get(key)
         if path is None:

@@ -18,7 +18,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "encoding": "UTF-8",
@@ -29,10 +28,13 @@ CSV_OPTIONS = {
 def export_csv(df: DataFrame, folder: str) -> str:
     """Write ``df`` as CSV files under a new subfolder of ``folder``; returns that subfolder."""
     path = f"{folder.rstrip('/')}/{new_version()}"
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    (df.write.mode("errorifexists").options(**CSV_OPTIONS).option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
     return path
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true")
+    """Read an export back. An empty field is null, a quoted empty one an empty text."""
+    absent = "\x00"  # stands for an unquoted empty field while reading; no text that Spark exports is just this
+    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("nullValue", absent).option("emptyValue", "").option("multiLine", "true")
             .option("mode", "FAILFAST").csv(path))

@@ -17,7 +17,11 @@ def _vget(v: Column, path: str, type_: str = "variant") -> Column:
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Pages with the parsed body as a Variant column ``doc`` (null when the body is not JSON)."""
+    """Pages with the parsed body as a Variant column ``doc`` (null when the body is not JSON).
+
+    Of a repeated key in an object the last value holds, so such a page keeps its reports.
+    """
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return pages.withColumn("doc", F.try_parse_json(F.col("body")))
 
 

@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from rxsignal.sources.schemas import DRUG_SYNONYMS, MONITORED_DRUGS, POSITIVE_CONTROLS
 
-# A seed larger than this is not a seed; joins against it must not be broadcast blindly.
-MAX_SEED_ROWS = 100_000
-
 SEED_KEYS = {
     "drug_synonyms": ["drug_name_variant"],
     "monitored_drugs": ["drug_name"],
@@ -28,7 +25,7 @@ SEED_SCHEMAS = {
 
 
 class SeedError(ValueError):
-    """A seed table breaks its rules (conflicting synonym, oversized seed)."""
+    """A seed table breaks its rules (conflicting synonym)."""
 
 
 def load_seed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -44,28 +41,18 @@ def synonym_conflicts(synonyms: DataFrame) -> DataFrame:
 
 
 def checked_synonyms(synonyms: DataFrame) -> DataFrame:
-    """Distinct synonym rows, after failing on a conflicting spelling or an oversized seed."""
+    """Distinct synonym rows, after failing on a conflicting spelling."""
     distinct = synonyms.select("drug_name_variant", "canonical_name").dropDuplicates()
     stats = distinct.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("drug_name_variant").alias("variants"),
     ).first()
-    if stats["rows"] > MAX_SEED_ROWS:
-        raise SeedError(f"drug_synonyms has {stats['rows']} rows; a seed is limited to {MAX_SEED_ROWS}")
     if stats["rows"] != stats["variants"]:
         bad = [r["drug_name_variant"] for r in synonym_conflicts(distinct).limit(10).collect()]
         raise SeedError(f"drug_synonyms maps one spelling to two canonical names: {bad}")
     return distinct
 
 
-def checked_small(df: DataFrame, name: str, limit: int = MAX_SEED_ROWS) -> DataFrame:
-    """Return ``df`` broadcast-marked after proving it has at most ``limit`` rows."""
-    n = df.count()
-    if n > limit:
-        raise SeedError(f"{name} has {n} rows; a seed is limited to {limit}")
-    return F.broadcast(df)
-
-
 def seed_summary(synonyms: DataFrame, monitored: DataFrame, controls: DataFrame) -> DataFrame:
     """One row per seed: rows after dropping exact repeats and the count of distinct keys.
 

@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rxsignal.operators import ingest
 from rxsignal.operators.silver import DEDUP_ORDER, canonicalize, clean_columns, dedup_latest, filter_eligible
+from rxsignal.sources.runs import write_run
 from rxsignal.sources.bronze import append_bronze, read_bronze
 from rxsignal.sources.schemas import BRONZE_COLUMNS, BRONZE_REPORTS, REPORT_PAGES, SILVER_COLUMNS
 from rxsignal.sources.tables import publish, read_current
@@ -55,9 +56,9 @@ def stream_bronze(spark: SparkSession, landing: str, bronze_table: str, checkpoi
         now = clock()
         validated = ingest.validate_rows(ingest.flatten_reports(batch))
         passed, failed = ingest.split_validated(validated)
+        if quarantine_table:  # before bronze, which marks the batch as done
+            write_run(ingest.quarantine_rows(failed, run_id, now), quarantine_table, "ingestion_batch_id")
         append_bronze(ingest.stamp_lineage(passed, run_id, now).select(*BRONZE_COLUMNS), bronze_table)
-        if quarantine_table:
-            publish(ingest.quarantine_rows(failed, run_id, now), f"{quarantine_table}/run={run_id}")
 
     writer = distinct.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

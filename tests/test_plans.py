@@ -28,7 +28,7 @@ def test_eligibility_filter_reaches_scan(spark, data_root):
 
     ws = Workspace(spark, os.path.join(data_root, "sf0.001"))
     plan = plan_text(filter_eligible(ws.bronze(), ws.settings.as_of).select("safetyreportid"))
-    assert "PushedFilters: [IsNotNull(safetyreportid), IsNotNull(drug_name)]" in plan
+    assert "PushedFilters: [IsNotNull(received_date), GreaterThanOrEqual(received_date,20230701)" in plan
     assert "ReadSchema: struct<safetyreportid:string,drug_name:string,received_date:string>" in plan
 
 
