@@ -196,14 +196,21 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return keyed.join(w, ["query_drug", "window_end", "_body_hash", "page_id"], "left_semi").drop("_body_hash")
 
 
+def within_windows(bronze: DataFrame, requested: DataFrame) -> DataFrame:
+    """Bronze rows from the first to the last window end in ``requested``, which is read at once for them."""
+    first, last = requested.agg(F.min("window_end"), F.max("window_end")).first()
+    return bronze.filter(F.col("source_date").between(first, last))
+
+
 def pending_drugs(requested: DataFrame, bronze: DataFrame) -> DataFrame:
     """Requested ``(query_drug, window_end)`` pairs with no bronze row for that drug and window end.
 
     Exact, case-sensitive match; one earlier row marks the pair as done. Only bronze
-    partitions whose ``source_date`` is requested are read.
+    partitions between the first and last requested window end are read.
     """
     req = requested.select("query_drug", "window_end").dropDuplicates()
-    done = (bronze.select(F.col("source_drug").alias("query_drug"), F.col("source_date").alias("window_end"))
+    done = (within_windows(bronze, requested)
+            .select(F.col("source_drug").alias("query_drug"), F.col("source_date").alias("window_end"))
             .join(req, ["query_drug", "window_end"], "left_semi")
             .dropDuplicates())
     return req.join(done, ["query_drug", "window_end"], "left_anti")

@@ -104,8 +104,7 @@ def clean_columns(rows: DataFrame, now: datetime, keep: tuple[str, ...] = ()) ->
 def canonicalize(cleaned: DataFrame, synonyms: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Canonical ``drug_name``: the synonym of the cleaned name, else the cleaned name, else the raw name.
 
-    ``synonyms`` must be the checked, distinct seed (see ``checked_synonyms``); it is
-    bounded in size, so it is broadcast and the join never shuffles the big side.
+    ``synonyms`` must be the checked, distinct seed (see ``checked_synonyms``).
     """
     syn = (synonyms.select(F.col("drug_name_variant").alias("drug_name_clean"),
                                       F.col("canonical_name").alias("_canonical")))
@@ -132,9 +131,3 @@ def high_water_mark(silver: DataFrame | None) -> datetime:
 def select_increment(bronze: DataFrame, mark: datetime) -> DataFrame:
     """Bronze rows loaded strictly after the mark, unchanged (repeats kept)."""
     return bronze.filter(F.col("loaded_at") > F.lit(mark).cast("timestamp_ntz"))
-
-
-def merge_silver(target: DataFrame, increment: DataFrame) -> DataFrame:
-    """Upsert by ``event_id``: increment rows replace matching target rows, new keys are added, none deleted."""
-    kept = target.join(increment.select("event_id"), "event_id", "left_anti")
-    return kept.select(*SILVER_COLUMNS).unionByName(increment.select(*SILVER_COLUMNS))

@@ -8,9 +8,9 @@ run id is derived from the checkpoint and batch id, so a batch replayed after a
 failure recognises its own rows and is not appended twice.
 
 ``stream_silver`` reads bronze files as a stream. Each micro-batch is cleaned as
-the batch build does and merged into silver keeping, per ``event_id``, the row
-that ranks highest in the dedup order (latest load first). Because the stored
-row's rank is kept alongside it, a replayed or late file can never undo a newer
+the batch build does and stored as an increment beside silver's base. Reading keeps,
+per ``event_id``, the row that ranks highest in the dedup order (latest load first).
+Because each row's rank is stored with it, a replayed or late file can never undo a newer
 value; Spark's own streaming ``dropDuplicates`` would keep the *first* row instead.
 """
 
@@ -27,8 +27,8 @@ from rxsignal.operators import ingest
 from rxsignal.operators.silver import DEDUP_ORDER, canonicalize, clean_columns, dedup_latest, filter_eligible
 from rxsignal.sources.runs import write_run
 from rxsignal.sources.bronze import append_bronze, read_bronze
+from rxsignal.sources.layers import add_increment, compact, read_layers
 from rxsignal.sources.schemas import BRONZE_COLUMNS, BRONZE_REPORTS, REPORT_PAGES, SILVER_COLUMNS
-from rxsignal.sources.tables import publish, read_current
 
 RANK = "_dedup_rank"
 
@@ -51,14 +51,18 @@ def stream_bronze(spark: SparkSession, landing: str, bronze_table: str, checkpoi
     def load(batch: DataFrame, batch_id: int) -> None:
         run_id = batch_run_id(checkpoint, batch_id)
         existing = read_bronze(spark, bronze_table)
-        if existing is not None and not existing.filter(F.col("ingestion_batch_id") == run_id).isEmpty():
+        if existing is not None and not (ingest.within_windows(existing, batch)
+                                         .filter(F.col("ingestion_batch_id") == run_id).isEmpty()):
             return  # this micro-batch was committed before a restart
         now = clock()
-        validated = ingest.validate_rows(ingest.flatten_reports(batch))
-        passed, failed = ingest.split_validated(validated)
-        if quarantine_table:  # before bronze, which marks the batch as done
-            write_run(ingest.quarantine_rows(failed, run_id, now), quarantine_table, "ingestion_batch_id")
-        append_bronze(ingest.stamp_lineage(passed, run_id, now).select(*BRONZE_COLUMNS), bronze_table)
+        validated = ingest.validate_rows(ingest.flatten_reports(batch)).persist()
+        try:
+            passed, failed = ingest.split_validated(validated)
+            if quarantine_table:  # before bronze, which marks the batch as done
+                write_run(ingest.quarantine_rows(failed, run_id, now), quarantine_table, "ingestion_batch_id")
+            append_bronze(ingest.stamp_lineage(passed, run_id, now).select(*BRONZE_COLUMNS), bronze_table)
+        finally:
+            validated.unpersist()
 
     writer = distinct.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -75,13 +79,7 @@ def stream_silver(spark: SparkSession, bronze_source: str, silver_table: str, ch
     bronze = reader.parquet(bronze_source)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incoming = ranked_silver(batch, synonyms, as_of, now)
-        stored = read_current(spark, silver_table)
-        combined = incoming if stored is None else stored.unionByName(incoming)
-        best = combined.groupBy("event_id").agg(
-            F.max(F.struct(F.col(RANK).alias("_r"), F.struct(*[c for c in combined.columns])
-                           .alias("_row"))).alias("_best"))
-        publish(best.select("_best._row.*"), silver_table)
+        add_increment(ranked_silver(batch, synonyms, as_of, now), silver_table, batch_id)
 
     writer = bronze.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -97,5 +95,10 @@ def ranked_silver(rows: DataFrame, synonyms: DataFrame, as_of: date, now: dateti
 
 def read_stream_silver(spark: SparkSession, silver_table: str) -> DataFrame | None:
     """The streamed silver table in the silver columns (the stored rank dropped)."""
-    df = read_current(spark, silver_table)
+    df = read_layers(spark, silver_table, "event_id", (RANK,))
     return None if df is None else df.select(*SILVER_COLUMNS)
+
+
+def compact_stream_silver(spark: SparkSession, silver_table: str) -> None:
+    """Fold the stored micro-batches into a new base; run it while the stream is stopped."""
+    compact(spark, silver_table, "event_id", (RANK,))
