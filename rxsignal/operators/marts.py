@@ -36,9 +36,7 @@ def _any1(c: str) -> Column:
 
 
 def restrict_to_cohort(df: DataFrame, monitored: DataFrame, column: str = "drug_name") -> DataFrame:
-    """Rows whose drug is one of the monitored drugs (exact match); a name listed twice keeps rows once.
-
-    """
+    """Rows whose drug is one of the monitored drugs (exact match); a name listed twice keeps rows once."""
     names = monitored.select(F.col("drug_name").alias(column)).dropDuplicates()
     return df.join(names, column, "left_semi")
 

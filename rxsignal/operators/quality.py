@@ -181,11 +181,14 @@ def expression_violations(tables: dict[str, DataFrame], rules=EXPRESSION_RULES)
 BAD_DRUG_NAME = r"^[0-9 .]*$"
 
 
+def _bad_drug_name() -> Column:
+    name = F.col("drug_name")
+    return name.isNull() | (F.trim(name) == "") | name.rlike(BAD_DRUG_NAME)
+
+
 def drug_name_violations(silver: DataFrame) -> DataFrame:
     """Rows whose canonical name is null, blank after trimming, or only digits, spaces and dots."""
-    name = F.col("drug_name")
-    bad = name.isNull() | (F.trim(name) == "") | name.rlike(BAD_DRUG_NAME)
-    return silver.filter(bad).select("event_id", "drug_name_raw", "drug_name")
+    return silver.filter(_bad_drug_name()).select("event_id", "drug_name_raw", "drug_name")
 
 
 def check_freshness(bronze: DataFrame, now: datetime, warn_days: int = FRESHNESS_WARN_DAYS,
@@ -216,28 +219,39 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def row_checks() -> dict[str, dict[str, Column]]:
+    """The checks that look at one row at a time: by table and name, the condition that breaks each."""
+    checks: dict[str, dict[str, Column]] = {}
+    for table, column in NOT_NULL_CHECKS:
+        checks.setdefault(table, {})[f"not_null:{table}:{column}"] = F.col(column).isNull()
+    for i, (table, holds) in enumerate(EXPRESSION_RULES, start=1):
+        checks.setdefault(table, {})[f"expression:{table}:{i}"] = ~F.coalesce(holds(), F.lit(True))
+    silver = checks.setdefault("silver", {})
+    for column, allowed in ACCEPTED_VALUES.items():
+        silver[f"accepted_values:silver:{column}"] = ~F.col(column).isin(*allowed)
+    silver["drug_names:silver:drug_name"] = _bad_drug_name()
+    return checks
+
+
+def row_failures(table: DataFrame, checks: dict[str, Column]) -> DataFrame:
+    """Rows that break each check, counted in one pass over the table."""
+    counts = table.agg(*[F.count_if(broken).alias(name) for name, broken in checks.items()])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("check_name"), F.col(f"`{name}`").alias("failures")) for name in checks])))
+
+
 def data_test_results(tables: dict[str, DataFrame], bronze: DataFrame, now: datetime) -> DataFrame:
-    """Every declared check as (check_name, failures, status); see ``run_data_tests`` in the jobs."""
-    nn = not_null_counts(tables).select(
-        F.concat_ws(":", F.lit("not_null"), "model", "column_name").alias("check_name"),
-        F.col("null_rows").alias("failures"))
+    """Every declared check as (check_name, failures, status).
+
+    Checks of single rows share one pass over their table; unique keys and the relationship take one each.
+    """
+    by_row = [row_failures(tables[table], checks) for table, checks in row_checks().items()]
     uq = unique_violations(tables).select(
         F.concat_ws(":", F.lit("unique"), "model", "key_columns").alias("check_name"),
         F.col("extra_rows").alias("failures"))
-    silver = tables["silver"]
-    av_parts = []
-    for col, allowed in ACCEPTED_VALUES.items():
-        av_parts.append(silver.agg(
-            F.lit(f"accepted_values:silver:{col}").alias("check_name"),
-            F.count_if(F.col(col).isNotNull() & ~F.col(col).isin(*allowed)).alias("failures")))
-    rel = relationship_violations(tables["fact_events"], silver).agg(
+    rel = relationship_violations(tables["fact_events"], tables["silver"]).agg(
         F.lit("relationship:fact_events:event_id").alias("check_name"), F.count(F.lit(1)).alias("failures"))
-    ex = expression_violations(tables).select(
-        F.concat_ws(":", F.lit("expression"), "model", F.col("rule_no").cast("string")).alias("check_name"),
-        F.col("violations").alias("failures"))
-    dn = drug_name_violations(silver).agg(
-        F.lit("drug_names:silver:drug_name").alias("check_name"), F.count(F.lit(1)).alias("failures"))
-    counted = _union([nn, uq, *av_parts, rel, ex, dn]).select(
+    counted = _union([*by_row, uq, rel]).select(
         "check_name", F.col("failures").cast("long"),
         F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")).alias("status"))
     fresh = check_freshness(bronze, now).select(
