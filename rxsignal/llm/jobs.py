@@ -15,7 +15,7 @@ from rxsignal.llm.contamination import find_benchmark_passages
 from rxsignal.llm.fingerprints import edit_sensitivity
 from rxsignal.llm.languages import identify_languages, learn_languages
 from rxsignal.llm.passages import remove_repeated_passages
-from rxsignal.llm.quality import Model, score_quality, train
+from rxsignal.llm.quality import SAMPLE, Model, score_quality, train
 from rxsignal.llm.similarity import similar_documents
 from rxsignal.llm.url_rules import judge_urls, rules_table
 from rxsignal.llm.warc import archive_folder, read_archives, write_archives
@@ -39,9 +39,13 @@ def held_out(doc_id: Column) -> Column:
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> Model:
-    """Learn labels.quality from the labelled documents that aren't held out."""
-    known = labels.filter(~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label"))
-    return train(docs.select("doc_id", "text").join(known, "doc_id").select("text", "label"))
+    """Learn labels.quality from SAMPLE of the labels, chosen by hash, of documents that aren't held out.
+
+    The labels are chosen before their texts are looked up, so no text is shuffled for the join.
+    """
+    known = labels.filter(~held_out(F.col("doc_id")) & F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").alias("label"))
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(SAMPLE)
+    return train(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label"))
 
 
 def ranks_path() -> str:
