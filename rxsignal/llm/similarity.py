@@ -1,11 +1,13 @@
 """Documents that share most of their runs of five words.
 
 1. Texts with equal sets of runs (shingles) are copies; from here on one stands for all.
-2. Texts that agree on a band of MinHash values are linked to two texts of their bucket, chosen by hash, so
-   the links grow with the texts and not with the square of a bucket.
+2. Texts that agree on a band of MinHash values share a bucket. Each is linked to two texts of its bucket,
+   chosen by hash, which connects most groups of near copies with few links.
 3. A link's MinHash values are compared a few at a time. It is dropped once the chance that the Jaccard
    similarity reaches the threshold, given the agreement so far, falls below a tolerance.
-4. What remains connected is a neighbourhood. Its texts meet once, in blocks, and all similarities are
+4. Where that leaves a bucket in several parts, near copies may be unlike both chosen texts. All texts of such
+   a bucket are compared with each other in the same way, in blocks.
+5. What is connected then is a neighbourhood. Its texts meet once, in blocks, and all similarities are
    worked out exactly from the full sets.
 """
 
@@ -27,6 +29,7 @@ BANDS, ROWS = 32, 5
 VALUES = BANDS * ROWS
 STEP = 16  # MinHash values compared at a time
 BLOCK = 512  # texts of a neighbourhood that are compared with as many others in one task
+BUCKET_BLOCK = 1024  # the same for the MinHash values of a bucket's texts
 _FACTORS = np.random.default_rng(5).integers(1, 2**31, VALUES).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -102,6 +105,43 @@ def _prune(least: list[int]):
     return run
 
 
+def _roots(linked: np.ndarray, root: np.ndarray) -> np.ndarray:
+    """The smallest of the given numbers that each text is linked to, over any number of steps."""
+    while True:
+        lower = np.minimum(root, np.where(linked, root, len(root)).min(1))
+        lower = lower[lower]
+        if (lower == root).all():
+            return root
+        root = lower
+
+
+def _join_parts(least: list[int]):
+    """Links between the parts of a bucket, from the MinHash values of the texts of two blocks, or of one with itself."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        values = np.frombuffer(b"".join(rows["minhash"].to_pylist()), np.uint16).reshape(-1, VALUES).T.copy()
+        labels, part = np.unique(rows["label"].to_numpy(), return_inverse=True)
+        linked = np.zeros((len(part), len(part)), bool)
+        for low in range(0, len(part), 128):
+            stay = part[low:low + 128, None] != part
+            agreed = np.zeros(stay.shape, np.uint8)
+            for i, enough in enumerate(least):
+                if not stay.any():
+                    break
+                for value in values[i * STEP:(i + 1) * STEP]:
+                    agreed += value[low:low + 128, None] == value
+                stay &= agreed >= enough
+            linked[low:low + 128] = stay
+        one, other = np.nonzero(linked)
+        joined = np.zeros((len(labels), len(labels)), bool)
+        joined[part[one], part[other]] = True
+        root = _roots(joined, np.arange(len(labels)))
+        on = root != np.arange(len(labels))
+        return pa.table({"a": labels[on], "b": labels[root[on]]})
+
+    return run
+
+
 def _compare(size: int, threshold: float):
     """Exact similarities of the texts of two blocks, or of one with itself."""
 
@@ -132,19 +172,47 @@ def _compare(size: int, threshold: float):
         np.fill_diagonal(linked, False)
         if second.any():
             linked &= second[:, None] != second
-        links, root = linked @ weights, np.arange(n)
-        while True:  # smallest index that each text is linked to, over any number of steps
-            lower = np.minimum(root, np.where(linked, root, n).min(1))
-            lower = lower[lower]
-            if (lower == root).all():
-                break
-            root = lower
+        links, root = linked @ weights, _roots(linked, np.arange(n))
         on = links > 0
         return pa.table({"copy": keys[on], "root": keys[root[on]], "links": links[on].astype(np.int64)})
 
     return run
 
 
+def _with_partners(rows: DataFrame) -> DataFrame:
+    """Repeat each row (block, blocks) for every pair of blocks that its block is in: low, high, and second for the higher one's rows."""
+    partners = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.struct(
+        F.least(i, "block").alias("low"), F.greatest(i, "block").alias("high"), (F.col("block") > i).alias("second")))
+    return rows.withColumn("p", F.explode(partners)).select(*[c for c in rows.columns if c not in ("block", "blocks")], "p.*")
+
+
+def _neighbourhoods(copies: DataFrame, least: list[int]) -> DataFrame:
+    """Connect texts (copy, minhash) that share a bucket and agree often enough: (node, label), without texts that are alone."""
+    bands = copies.select("copy", F.posexplode(F.array(*[
+        F.xxhash64(F.lit(i), F.substring("minhash", 1 + 2 * ROWS * i, 2 * ROWS)) for i in range(BANDS)]))).select("copy", F.col("col").alias("bucket"))
+    # One centre by an order that all buckets share, so that links repeat, and one by the bucket's own.
+    orders = {"c0": F.xxhash64("copy"), "c1": F.xxhash64("copy", "bucket")}
+    centres = bands.groupBy("bucket").agg(*[F.min(F.struct(order, "copy"))["copy"].alias(name) for name, order in orders.items()],
+                                          F.count("*").alias("n")).filter("n > 1")
+    shared = materialize(bands.join(centres, "bucket"), "buckets")
+    pairs = shared.select("copy", F.explode(F.array("c0", "c1")).alias("centre")).filter("copy <> centre").select(
+        F.least("copy", "centre").alias("a"), F.greatest("copy", "centre").alias("b")).distinct()
+    one = copies.select(F.col("copy").alias("a"), F.col("minhash").alias("one"))
+    other = copies.select(F.col("copy").alias("b"), F.col("minhash").alias("other"))
+    near = pairs.join(one, "a").join(other, "b").mapInArrow(_prune(least), "a long, b long")
+    groups = connected_components(near)
+
+    # In a bucket of two, and of three with two centres, all texts have met.
+    crowded = shared.filter("n > 3 or n = 3 and c0 = c1").select("bucket", "copy").join(groups.toDF("copy", "label"), "copy", "left").select(
+        "bucket", "copy", F.coalesce("label", "copy").alias("label"))
+    parted = crowded.groupBy("bucket").agg(F.min("label").alias("lowest"), F.max("label").alias("highest"), F.count("*").alias("n")).filter(
+        "lowest <> highest").select("bucket", F.ceil(F.col("n") / BUCKET_BLOCK).cast("int").alias("blocks"))
+    members = crowded.join(parted, "bucket").join(copies.select("copy", "minhash"), "copy").select(
+        "bucket", "label", "minhash", "blocks", F.pmod(F.xxhash64("copy"), F.col("blocks")).cast("int").alias("block"))
+    joined = _with_partners(members).groupBy("bucket", "low", "high").applyInArrow(_join_parts(least), "a long, b long")
+    return connected_components(groups.select(F.col("node").alias("a"), F.col("label").alias("b")).unionAll(joined))
+
+
 def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, tolerance: float = 1e-6,
                       doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents by the Jaccard similarity of their sets of `size` consecutive words.
@@ -160,27 +228,12 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, to
     copies = materialize(sketches.filter("copy is not null and doc_id is not null").groupBy("copy").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("minhash").alias("minhash")), "copies")
 
-    bands = copies.select("copy", F.posexplode(F.array(*[
-        F.xxhash64(F.lit(i), F.substring("minhash", 1 + 2 * ROWS * i, 2 * ROWS)) for i in range(BANDS)]))).select("copy", F.col("col").alias("bucket"))
-    # One centre by an order that all buckets share, so that links repeat, and one by the bucket's own.
-    orders = {"c0": F.xxhash64("copy"), "c1": F.xxhash64("copy", "bucket")}
-    centres = bands.groupBy("bucket").agg(*[F.min(F.struct(order, "copy"))["copy"].alias(name) for name, order in orders.items()],
-                                          F.count("*").alias("n")).filter("n > 1")
-    pairs = bands.join(centres, "bucket").select("copy", F.explode(F.array("c0", "c1")).alias("centre")).filter("copy <> centre").select(
-        F.least("copy", "centre").alias("a"), F.greatest("copy", "centre").alias("b")).distinct()
-    one = copies.select(F.col("copy").alias("a"), F.col("minhash").alias("one"))
-    other = copies.select(F.col("copy").alias("b"), F.col("minhash").alias("other"))
-    near = pairs.join(one, "a").join(other, "b").mapInArrow(_prune(least_agreement(threshold, tolerance)), "a long, b long")
-    groups = connected_components(near)
-
+    groups = _neighbourhoods(copies.select("copy", "minhash"), least_agreement(threshold, tolerance))
     blocks = materialize(groups.groupBy("label").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "blocks")
     members = groups.join(blocks, "label").join(copies.drop("minhash"), groups["node"] == copies["copy"]).select(
         "label", "copy", "copies", F.col("first_id").alias("doc_id"), "blocks", F.pmod(F.xxhash64("copy"), F.col("blocks")).cast("int").alias("block"))
-    # Every pair of blocks meets in one task: the lower one's texts come first.
-    partners = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.struct(
-        F.least(i, "block").alias("low"), F.greatest(i, "block").alias("high"), (F.col("block") > i).alias("second")))
-    met = rows.join(members, "doc_id").select("label", "copy", "copies", "text", F.explode(partners).alias("p")).select(
-        "label", "copy", "copies", "text", "p.*")
+    # Every pair of blocks meets in one task.
+    met = _with_partners(rows.join(members, "doc_id").select("label", "copy", "copies", "text", "block", "blocks"))
     found = materialize(met.groupBy("label", "low", "high").applyInArrow(_compare(size, threshold), "copy long, root long, links long"), "links")
 
     classes = connected_components(found.select(F.col("copy").alias("a"), F.col("root").alias("b")))

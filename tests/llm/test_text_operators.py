@@ -92,6 +92,21 @@ def test_similar_documents_match_all_pairs(docs, spark, monkeypatch, block):
     assert similarity.similar_documents(spark.createDataFrame([], DOC)).count() == 0
 
 
+@pytest.mark.parametrize("block", [1024, 7])  # a bucket in one block, and over several
+def test_near_copies_among_half_similar_texts(spark, monkeypatch, block):
+    """Texts that share a bucket with many others, which are unlike them, are still compared with each other."""
+    monkeypatch.setattr(similarity, "BUCKET_BLOCK", block, raising=False)
+    monkeypatch.setattr(similarity, "BANDS", 1)  # so that no other bucket makes up for it
+    common = words_of(10, 64, 10**6)
+    texts = [" ".join([*common, *words_of(100 + i, 24, 10**6), *last]) for i in range(80) for last in (["a"], ["b"])]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts})
+    band = [v[:2 * similarity.ROWS] for part in similarity._sketch(5)([batch]) for v in part.column("minhash").to_pylist()]
+    met = {i for i in range(len(texts)) if band[i] == band[i ^ 1]}
+    assert max(Counter(band).values()) > 10 and len(met) > 100
+    found = similarity.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.n_links == 1 and r.class_id == r.doc_id & ~1} == met
+
+
 def test_components_of_a_long_path_and_a_loop(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (200, 200)], "a long, b long")
     labels = {r.node: r.label for r in connected_components(edges).collect()}
