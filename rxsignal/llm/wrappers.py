@@ -161,6 +161,20 @@ def article_slots(sizes: dict[str, int]) -> list[str]:
         root.append(best)
 
 
+def page_article(slots: list[tuple[str, str]], site: set[str]) -> str:
+    """The page's article: its text in the site's article slots.
+
+    If these hold less than half of what isn't set apart, the page follows another template than most of the
+    site, and its own text tells where its article is.
+    """
+    sizes = Counter()
+    for path, text in slots:
+        sizes[path] += len(text)
+    if 2 * sum(n for path, n in sizes.items() if path in site) < sum(n for path, n in sizes.items() if "!" not in path):
+        site = set(article_slots(sizes))
+    return "\n".join(text for path, text in slots if path in site)
+
+
 _WRAPPER = "host string, wrapper string"
 
 
@@ -207,7 +221,7 @@ def extract_articles(pages: DataFrame, html: str = "html", url: str = "url") ->
     """Add text, the article of each page: its blocks in page order, one a line, with single spaces inside.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments are left out;
-    character references are decoded. A page without an article, null and empty pages have an empty text.
+    character references are decoded. A page with nothing else, null and empty pages have an empty text.
     Pages without a host are one site. A column named text is replaced.
     """
     pages = without(pages, "text")
@@ -219,8 +233,7 @@ def extract_articles(pages: DataFrame, html: str = "html", url: str = "url") ->
         for batch in batches:
             texts = []
             for page, slots in zip(batch.column(html), batch.column("slots of the article")):
-                wanted = set(slots.as_py() or ())
-                texts.append("\n".join(text for path, text in page_slots(page.as_py()) if path in wanted))
+                texts.append(page_article(page_slots(page.as_py()), set(slots.as_py() or ())))
             kept = [i for i, name in enumerate(batch.schema.names) if name in names]
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), pa.array(texts, pa.string())], [*names, "text"])
 

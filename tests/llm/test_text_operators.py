@@ -166,7 +166,15 @@ def test_wrappers_and_articles(spark):
              (2, "http://b/1", f"{head}<div id=x1><h2>T</h2><p>long text of the page</p></div><div class='comments'><p>no</p></div>"),
              (3, "http://b/2", None), (4, None, ""), (5, "http://b/3", "plain")]
     found = {r.page_id: r.text for r in extract_articles(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
-    assert found == {1: "T &\na bc d\ne <i>", 2: "T\nlong text of the page", 3: "", 4: "", 5: ""}
+    assert found == {1: "T &\na bc d\ne <i>", 2: "T\nlong text of the page", 3: "", 4: "", 5: "plain"}
+
+
+def test_pages_of_other_templates_keep_their_text(spark):
+    bodies = ["<article><p>marked</p></article>", "<nav>menu</nav><div id=story><p>one</p><p>two</p></div>", "<article><p>short</p></article><div>a longer text beside it</div>"]
+    own = ["<div id=main><p>first text</p><p>and more of it</p></div>"] * 5 + ["<div id=main><p>hint</p></div><div id=story><p>a long story</p><p>told in two parts</p></div>"]
+    pages = [(i, "http://a/", b) for i, b in enumerate(bodies)] + [(10 + i, "http://b/", b) for i, b in enumerate(own)]
+    found = {r.page_id: r.text for r in extract_articles(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {0: "marked", 1: "one\ntwo", 2: "short", **dict.fromkeys(range(10, 15), "first text\nand more of it"), 15: "a long story\ntold in two parts"}
 
 
 def test_languages_use_all_evidence(spark):
