@@ -40,31 +40,38 @@ _ENDED_BY = {"p": frozenset("p li dt dd td th tr".split()), "li": frozenset(["li
              "td": frozenset(["td", "th", "tr"]), "th": frozenset(["td", "th", "tr"]), "tr": frozenset(["tr"]), "option": frozenset(["option"])}
 _BLOCKS_END_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol pre section table ul".split())
 _ARTICLES = frozenset(["article", "main"])
-_ASIDE = frozenset("nav header footer aside form menu button dialog head".split())
-# Words in class, id or role that mark what isn't the article.
+_ASIDE = frozenset("nav header footer aside menu button dialog".split())
+# Words in class, id or role that mark what isn't the article, unless most of the page's text is inside.
 _ASIDE_WORDS = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header menu "
                          "nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsored subscribe".split())
 
+# Names that say what an element has or allows, not what it is: "has-sidebar", "comments-open".
+_STATES = re.compile(r"(?<![\w-])(?:[\w-]*-)?(?:has|no|with|without)-[\w-]+|[\w-]+-(?:open|closed|enabled|disabled|on|off)(?![\w-])")
+
+
+def _tag(element: str) -> str:
+    return element.lstrip("!").partition(".")[0]
+
 
 def page_slots(html: str | None) -> list[tuple[str, str]]:
     """The page's blocks of text in order: the path of elements around each, and its text with single spaces.
 
     Markup, comments, scripts and styles are left out; an element that sets text apart from the article has
-    a "!" before its name. Null and empty pages have no blocks.
+    a "!" before its name. Null and empty pages have no blocks. The head ends where text or an element of the
+    body begins, as its end tag may be left out.
     """
     stack: list[str] = []
     slots: list[tuple[str, str]] = []
     text: list[str] = []
-    at, html = 0, html or ""
+    at, html, article = 0, html or "", False
 
     def flush() -> None:
         if joined := " ".join("".join(text).split()):
+            if stack and _tag(stack[-1]) == "head":
+                stack.pop()
             slots.append(("/".join(stack), joined))
         text.clear()
 
-    def tag(element: str) -> str:
-        return element.lstrip("!").partition(".")[0]
-
     for match in _TOKEN.finditer(html):
         if match.start() > at:
             text.append(unescape(html[at:match.start()]))
@@ -77,18 +84,45 @@ def page_slots(html: str | None) -> list[tuple[str, str]]:
             continue
         flush()
         if match[2]:
-            if any(tag(e) == name for e in stack):
-                while tag(stack.pop()) != name:
+            if any(_tag(e) == name for e in stack):
+                while _tag(stack.pop()) != name:
                     pass
         elif name not in _VOID:
-            while stack and (name in _ENDED_BY.get(tag(stack[-1]), ()) or tag(stack[-1]) == "p" and name in _BLOCKS_END_P):
+            while stack and (name in _ENDED_BY.get(_tag(stack[-1]), ()) or _tag(stack[-1]) == "p" and name in _BLOCKS_END_P or _tag(stack[-1]) == "head"):
                 stack.pop()
-            words = [w for names in _NAMES.findall(match[4]) for w in re.findall("[a-z]+", "".join(names).lower())]
-            marked = name in _ASIDE or not _ASIDE_WORDS.isdisjoint(words) and name not in ("html", "body")
+            names = " ".join("".join(n) for n in _NAMES.findall(match[4])).lower()
+            words = re.findall("[a-z]+", names)
+            marked = name in _ASIDE or name == "form" or not _ASIDE_WORDS.isdisjoint(re.findall("[a-z]+", _STATES.sub(" ", names))) and name not in ("html", "body", *_ARTICLES)
+            article = article or name in _ARTICLES and not any(e[0] == "!" for e in stack)
             stack.append(("!" if marked else "") + ".".join([name, *dict.fromkeys(words)]))
     text.append(unescape(html[at:]))
     flush()
-    return slots
+    return slots if article else _unmark_wrappers(slots)
+
+
+def _unmark_wrappers(slots: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """Take the "!" from forms, and from elements that only their names mark, that hold most of the page's text.
+
+    For example a layout named "has-sidebar", or a form around the whole body. Text inside menus, footers and the
+    like doesn't count.
+    """
+    held, total = Counter(), 0
+    for path, text in slots:
+        parts = path.split("/")
+        if "!" in path and any(e[:1] == "!" and _tag(e) in _ASIDE for e in parts):
+            continue
+        total += len(text)
+        for i, element in enumerate(parts):
+            if element[:1] == "!":
+                held["/".join(parts[:i + 1])] += len(text)
+    wide = {path for path, n in held.items() if 2 * n > total}
+    if not wide:
+        return slots
+    out = []
+    for path, text in slots:
+        parts = path.split("/")
+        out.append(("/".join(e[1:] if e[:1] == "!" and "/".join(parts[:i + 1]) in wide else e for i, e in enumerate(parts)), text))
+    return out
 
 
 # A wrapper is a list of [slots, repeated, optional], where slots is a tuple of paths or of one path.

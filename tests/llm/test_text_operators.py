@@ -22,7 +22,7 @@ from rxsignal.llm.languages import identify_languages, learn_languages
 from rxsignal.llm.passages import remove_repeated_passages
 from rxsignal.llm.quality import score_quality, train
 from rxsignal.llm.url_rules import judge_urls, rules_table
-from rxsignal.llm.wrappers import align, extract_articles, fold
+from rxsignal.llm.wrappers import align, extract_articles, fold, page_article, page_slots
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DOC = "doc_id long, text string, N_WORDS string"
@@ -169,6 +169,20 @@ def test_wrappers_and_articles(spark):
     assert found == {1: "T &\na bc d\ne <i>", 2: "T\nlong text of the page", 3: "", 4: "", 5: "plain"}
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='layout has-sidebar'><article><p>the article</article><div class=sidebar>links</div></div>",
+    "<article class='post comments-open'><p>the article</p><div class=comments>no</div></article>",
+    "<body><form action=/><nav>a menu longer than the article</nav><div><p>the article</p></div></form>",
+    "<html><head><meta charset=utf-8><title>t</title><body><p>the article</p>",
+    "<html><head><title>t</title><p>the article</p>",
+    "<head><title>t</title>the article",
+    "<article><div class='text no-share'>the article</div><div class='site-footer'>no</div></article>",
+    "<main><p>the article</p></main><div class=comments><article>a comment longer than the article</article></div>"])
+def test_elements_around_the_article_do_not_hide_it(page):
+    slots = page_slots(page)
+    assert page_article(slots, set()) == "the article"
+
+
 def test_pages_of_other_templates_keep_their_text(spark):
     bodies = ["<article><p>marked</p></article>", "<nav>menu</nav><div id=story><p>one</p><p>two</p></div>", "<article><p>short</p></article><div>a longer text beside it</div>"]
     own = ["<div id=main><p>first text</p><p>and more of it</p></div>"] * 5 + ["<div id=main><p>hint</p></div><div id=story><p>a long story</p><p>told in two parts</p></div>"]
