@@ -180,9 +180,11 @@ def reporting_anomalies(silver: DataFrame, history_months: int = 6, z_threshold:
     row for every month of the table (one with no reports counts 0, also before the
     key's first report, so a sudden newcomer stands out), compared with the mean and
     standard deviation of the ``history_months`` months before; a month is an
-    anomaly when it has at least ``min_reports`` reports and lies ``z_threshold``
-    standard deviations above that baseline (with the deviation floored at 1 so a
-    flat history still needs a real jump). Windows run over aggregated months only.
+    anomaly when it lies ``z_threshold`` standard deviations above or below that
+    baseline (with the deviation floored at 1 so a flat history still needs a real
+    change) and the higher of the two is at least ``min_reports``. A month that the
+    table doesn't cover to its end can't show a fall. Months without reports now and
+    in the baseline are left out. Windows run over aggregated months only.
     """
     base = silver.filter(F.col("received_date").isNotNull()).withColumn(
         "month", F.trunc("received_date", "month"))
@@ -196,7 +198,7 @@ def reporting_anomalies(silver: DataFrame, history_months: int = 6, z_threshold:
                   .withColumn("level", F.lit("drug_reaction")))
     volumes = drug_level.unionByName(pair_level)
     keys = ["level", "drug_name", "reaction_name"]
-    first, last = base.agg(F.min("month"), F.max("month")).first()
+    first, last, until = base.agg(F.min("month"), F.max("month"), F.max(F.to_date("received_date"))).first()
     months = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("interval 1 month"))
     grid = volumes.select(*keys).distinct().select(*keys, F.explode(months).alias("month"), F.lit(0).cast("long").alias("reports"))
     filled = (volumes.select(*keys, "month", "reports").unionByName(grid)
@@ -208,10 +210,11 @@ def reporting_anomalies(silver: DataFrame, history_months: int = 6, z_threshold:
         "baseline_std": F.coalesce(F.stddev_pop("reports").over(w), F.lit(0.0)),
     })
     z = (F.col("reports") - F.col("baseline_mean")) / F.greatest(F.col("baseline_std"), F.lit(1.0))
-    return scored.filter("reports > 0").withColumn("z_score", F.round(z, 3)).withColumn(
-        "is_anomaly",
-        (F.col("baseline_months") >= history_months) & (F.col("reports") >= min_reports)
-        & (F.col("z_score") >= z_threshold),
+    rise = (F.col("reports") >= min_reports) & (F.col("z_score") >= z_threshold)
+    fall = ((F.col("baseline_mean") >= min_reports) & (F.col("z_score") <= -z_threshold)
+            & (F.last_day("month") <= F.lit(until).cast("date")))
+    return scored.filter("reports > 0 or baseline_mean > 0").withColumn("z_score", F.round(z, 3)).withColumn(
+        "is_anomaly", (F.col("baseline_months") >= history_months) & (rise | fall),
     ).select(*keys, "month", "reports", F.round("baseline_mean", 3).alias("baseline_mean"),
              F.round("baseline_std", 3).alias("baseline_std"), "z_score", "is_anomaly")
 

@@ -85,6 +85,14 @@ def test_anomalies_of_drugs_and_newcomers(spark):
     assert found == {("drug", "OLD", 9, 40), ("drug", "NEW", 9, 50), ("drug_reaction", "NEW", 9, 50)}
 
 
+def test_reports_that_stop_are_an_anomaly(spark):
+    rows = [(f"{m}-{i}", "GONE", None, date(2025, m, 1)) for m in range(1, 8) for i in range(20)]
+    rows += [(f"k{m}-{i}", "KEPT", None, date(2025, m, 1)) for m in range(1, 10) for i in range(20 if m < 9 else 1)]
+    silver = spark.createDataFrame(rows, "report_id string, drug_name string, reaction_name string, received_date date")
+    found = {(r.drug_name, r.month.month, r.reports) for r in insights.reporting_anomalies(silver).filter("is_anomaly").collect()}
+    assert found == {("GONE", 8, 0)}  # September has only begun
+
+
 def test_small_distinct_counts_are_exact(spark):
     silver = spark.range(9900).selectExpr("cast(id % 100 as string) drug_name", "cast(id as string) report_id",
                                           "'Fatal' reaction_outcome", "date'2026-01-01' event_date")
