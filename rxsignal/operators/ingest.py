@@ -304,4 +304,11 @@ def quarantine_rows(failed: DataFrame, run_id: str | Column, now: datetime) -> D
         F.col("query_drug").alias("source_drug"),
         F.lit(run_id).alias("ingestion_batch_id"),
         F.lit(now).cast("timestamp_ntz").alias("quarantined_at"),
+        F.col("window_end").alias("source_date"),
     )
+
+
+def handled_pairs(pages: DataFrame, run_id: str) -> DataFrame:
+    """The query drugs and window ends that a run handles, as the quarantine and audit tables name them."""
+    return pages.select(F.lit(run_id).alias("ingestion_batch_id"), F.col("query_drug").alias("source_drug"),
+                        F.col("window_end").alias("source_date")).distinct()

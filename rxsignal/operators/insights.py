@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from rxsignal.functions.rounding import pct_half_up
 from rxsignal.operators.marts import report_drug_sets, restrict_to_cohort
 
+SKETCH_SIZE = 14  # log2 of the entries that a distinct-count sketch keeps
+
 
 def _is1(c: str) -> Column:
     return F.col(c) == 1
@@ -57,13 +59,13 @@ def drug_event_span(silver: DataFrame, monitored: DataFrame) -> DataFrame:
     """Per monitored drug: congenital-anomaly rows and rate, approximate distinct reports, event-date span.
 
     The distinct-report count comes from a theta sketch, which needs no shuffle of
-    report ids, is exact for small counts and within about 3% for large ones.
+    report ids, is exact for small counts and within about 1.6% for large ones (two standard errors).
     """
     rows = restrict_to_cohort(silver, monitored)
     agg = rows.groupBy("drug_name").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("reaction_outcome") == "Congenital Anomaly").alias("congenital_anomaly_events"),
-        F.theta_sketch_estimate(F.theta_sketch_agg("report_id")).alias("unique_patients_approx"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("report_id", SKETCH_SIZE)).alias("unique_patients_approx"),
         F.min("event_date").alias("date_first_event"),
         F.max("event_date").alias("date_last_event"),
     )
@@ -172,51 +174,55 @@ def refresh_reaction_counts(state: DataFrame, silver: DataFrame, incoming: DataF
     return kept.unionByName(fresh.select(*state.columns))
 
 
-def reporting_anomalies(silver: DataFrame, history_months: int = 6, z_threshold: float = 3.0,
-                        min_reports: int = 5) -> DataFrame:
+def reporting_anomalies(silver: DataFrame, as_of: date | None = None, history_months: int = 6,
+                        z_threshold: float = 3.0, min_reports: int = 5) -> DataFrame:
     """Months where a drug's, or a drug–reaction pair's, report volume departs from its recent history.
 
-    Volumes are distinct reports per receipt month. Each key has a
-    row for every month of the table (one with no reports counts 0, also before the
-    key's first report, so a sudden newcomer stands out), compared with the mean and
-    standard deviation of the ``history_months`` months before; a month is an
-    anomaly when it lies ``z_threshold`` standard deviations above or below that
-    baseline (with the deviation floored at 1 so a flat history still needs a real
-    change) and the higher of the two is at least ``min_reports``. A month that the
-    table doesn't cover to its end can't show a fall. Months without reports now and
-    in the baseline are left out. Windows run over aggregated months only.
+    Volumes are distinct reports per receipt month, up to ``as_of``; later receipt dates are mistakes. A month is
+    compared with the mean and standard deviation of the ``history_months`` months before it, in which a month
+    without reports counts 0, also before the key's first report, so a sudden newcomer stands out. It is an
+    anomaly when it lies ``z_threshold`` standard deviations above or below that baseline (with the deviation
+    floored at 1 so a flat history still needs a real change) and the higher of the two is at least
+    ``min_reports``. A month that the table doesn't cover to its end can't show a fall. A key has rows for the
+    months with reports now or in the baseline; the table grows with the reports, not with the calendar.
     """
-    base = silver.filter(F.col("received_date").isNotNull()).withColumn(
-        "month", F.trunc("received_date", "month"))
-    drug_level = (base.select("drug_name", "month", "report_id").dropDuplicates()
-                  .groupBy("drug_name", "month").agg(F.count(F.lit(1)).alias("reports"))
+    base = silver.filter(F.col("received_date").isNotNull())
+    if as_of is not None:
+        base = base.filter(F.col("received_date") <= F.lit(as_of))
+    month_no = (F.year("received_date") * 12 + F.month("received_date") - 1)
+    first, last, until = base.agg(F.min(month_no), F.max(month_no), F.max(F.to_date("received_date"))).first()
+    base = base.withColumn("month_no", month_no)
+    drug_level = (base.select("drug_name", "month_no", "report_id").dropDuplicates()
+                  .groupBy("drug_name", "month_no").agg(F.count(F.lit(1)).alias("reports"))
                   .withColumn("reaction_name", F.lit(None).cast("string"))
                   .withColumn("level", F.lit("drug")))
     pair_level = (base.filter(F.col("reaction_name").isNotNull())
-                  .select("drug_name", "reaction_name", "month", "report_id").dropDuplicates()
-                  .groupBy("drug_name", "reaction_name", "month").agg(F.count(F.lit(1)).alias("reports"))
+                  .select("drug_name", "reaction_name", "month_no", "report_id").dropDuplicates()
+                  .groupBy("drug_name", "reaction_name", "month_no").agg(F.count(F.lit(1)).alias("reports"))
                   .withColumn("level", F.lit("drug_reaction")))
-    volumes = drug_level.unionByName(pair_level)
     keys = ["level", "drug_name", "reaction_name"]
-    first, last, until = base.agg(F.min("month"), F.max("month"), F.max(F.to_date("received_date"))).first()
-    months = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("interval 1 month"))
-    grid = volumes.select(*keys).distinct().select(*keys, F.explode(months).alias("month"), F.lit(0).cast("long").alias("reports"))
-    filled = (volumes.select(*keys, "month", "reports").unionByName(grid)
-              .groupBy(*keys, "month").agg(F.sum("reports").alias("reports")))
-    w = (Window.partitionBy(*keys).orderBy("month").rowsBetween(-history_months, -1))
-    scored = filled.withColumns({
-        "baseline_months": F.count("reports").over(w),
-        "baseline_mean": F.avg("reports").over(w),
-        "baseline_std": F.coalesce(F.stddev_pop("reports").over(w), F.lit(0.0)),
-    })
-    z = (F.col("reports") - F.col("baseline_mean")) / F.greatest(F.col("baseline_std"), F.lit(1.0))
+    # Each month with reports also opens the months whose baseline it belongs to.
+    reach = F.sequence(F.col("month_no"), F.least(F.col("month_no") + history_months, F.lit(last)))
+    filled = (drug_level.unionByName(pair_level)
+              .select(*keys, F.posexplode(reach).alias("_ahead", "month_no"), "reports")
+              .groupBy(*keys, "month_no").agg(F.sum(F.when(F.col("_ahead") == 0, F.col("reports")).otherwise(0)).alias("reports")))
+    before = Window.partitionBy(*keys).orderBy("month_no").rangeBetween(-history_months, -1)
+    months = F.least(F.col("month_no") - F.lit(first), F.lit(history_months))
+    total = lambda value: F.coalesce(F.sum(value).over(before), F.lit(0)).cast("double")
+    mean = F.try_divide(total(F.col("reports")), months)
+    scored = filled.withColumns({"baseline_months": months, "baseline_mean": F.coalesce(mean, F.lit(0.0)),
+                                 "_squares": F.coalesce(F.try_divide(total(F.col("reports") * F.col("reports")), months), F.lit(0.0))})
+    spread = F.sqrt(F.greatest(F.col("_squares") - F.pow("baseline_mean", F.lit(2)), F.lit(0.0)))
+    scored = scored.withColumns({"baseline_std": spread,
+                                 "z_score": (F.col("reports") - F.col("baseline_mean")) / F.greatest(spread, F.lit(1.0))})
+    month = F.add_months(F.lit(date(1970, 1, 1)), F.col("month_no") - 1970 * 12)
     rise = (F.col("reports") >= min_reports) & (F.col("z_score") >= z_threshold)
     fall = ((F.col("baseline_mean") >= min_reports) & (F.col("z_score") <= -z_threshold)
-            & (F.last_day("month") <= F.lit(until).cast("date")))
-    return scored.filter("reports > 0 or baseline_mean > 0").withColumn("z_score", F.round(z, 3)).withColumn(
-        "is_anomaly", (F.col("baseline_months") >= history_months) & (rise | fall),
-    ).select(*keys, "month", "reports", F.round("baseline_mean", 3).alias("baseline_mean"),
-             F.round("baseline_std", 3).alias("baseline_std"), "z_score", "is_anomaly")
+            & (F.last_day(month) <= F.lit(until).cast("date")))
+    return scored.select(
+        *keys, month.alias("month"), "reports", F.round("baseline_mean", 3).alias("baseline_mean"),
+        F.round("baseline_std", 3).alias("baseline_std"), F.round("z_score", 3).alias("z_score"),
+        ((F.col("baseline_months") >= history_months) & (rise | fall)).alias("is_anomaly"))
 
 
 def drug_risk_scores(profile: DataFrame, signals: DataFrame) -> DataFrame:

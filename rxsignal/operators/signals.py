@@ -56,11 +56,11 @@ def contingency_table(silver: DataFrame, monitored: DataFrame, min_a: int = MIN_
                       min_reaction: int = MIN_REACTION) -> DataFrame:
     """The 2x2 report counts per monitored suspect drug and reaction, with margins and the total.
 
-    All counts come from one row per report, so reports are shuffled once. Pairs
+    All counts come from one row per report, which is stored, so reports are shuffled once. Pairs
     are formed only for monitored drugs that have enough reports; the margins and
     the total, a single number that reaches the driver, cover all drugs.
     """
-    reports = report_sets(silver)
+    reports = report_sets(silver).checkpoint()
     n_total = reports.count()
     drug_tot = (restrict_to_cohort(reports.select(F.explode("drugs").alias("drug_name")), monitored)
                 .groupBy("drug_name").agg(F.count(F.lit(1)).alias("n_drug")).filter(F.col("n_drug") >= min_drug))
@@ -70,12 +70,14 @@ def contingency_table(silver: DataFrame, monitored: DataFrame, min_a: int = MIN_
              .select("drug_name", "n_drug", F.explode("reactions").alias("reaction_name"))
              .groupBy("drug_name", "n_drug", "reaction_name").agg(F.count(F.lit(1)).alias("reports_with_both")))
     cells = cells.filter(F.col("reports_with_both") >= min_a).join(reaction_tot, "reaction_name")
-    a, nd, nr, n = F.col("reports_with_both"), F.col("n_drug"), F.col("n_reaction"), F.lit(n_total).cast("long")
-    return cells.select(
-        "drug_name", "reaction_name", a.alias("reports_with_both"),
-        (nd - a).alias("b"), (nr - a).alias("c"), (n - nd - (nr - a)).alias("d"),
-        nd.alias("n_drug"), nr.alias("n_reaction"), n.alias("n_total"),
-    )
+    return two_by_two(cells.withColumn("n_total", F.lit(n_total).cast("long")))
+
+
+def two_by_two(counts: DataFrame, *keys: str) -> DataFrame:
+    """The four cells of each pair from its reports with both, the margins and the total."""
+    a, nd, nr, n = (F.col(c) for c in ("reports_with_both", "n_drug", "n_reaction", "n_total"))
+    return counts.select(*keys, "drug_name", "reaction_name", a, (nd - a).alias("b"), (nr - a).alias("c"),
+                         (n - nd - (nr - a)).alias("d"), nd, nr, n)
 
 
 def score(cells: DataFrame) -> DataFrame:
@@ -99,19 +101,23 @@ def score(cells: DataFrame) -> DataFrame:
 
 def disproportionality(silver: DataFrame, monitored: DataFrame, now: datetime) -> DataFrame:
     """Contingency cells, PRR, ROR, chi-squared with intervals, and the signal flags; non-signals kept."""
-    scored = score(contingency_table(silver, monitored))
-    a = F.col("reports_with_both")
-    prr_sig = S.prr_signal(F.col("prr"), F.col("chi_squared"), a)
-    ror_sig = S.ror_signal(F.col("ror_lower_95"), a)
-    return scored.select(
+    flagged = flag_signals(score(contingency_table(silver, monitored)))
+    return flagged.select(
         "drug_name", "reaction_name", *CELL_COLUMNS,
         "prr", "ror", "chi_squared", "ror_lower_95", "ror_upper_95", "prr_lower_95", "prr_upper_95",
-        prr_sig.alias("prr_signal"), ror_sig.alias("ror_signal"),
-        (prr_sig & ror_sig).alias("signal_flag"), (prr_sig & ror_sig).alias("is_signal"),
+        "prr_signal", "ror_signal", "signal_flag", F.col("signal_flag").alias("is_signal"),
         F.lit(now).cast("timestamp_ntz").alias("updated_at"),
     )
 
 
+def flag_signals(scored: DataFrame) -> DataFrame:
+    """Adds whether PRR, ROR and both of them make each pair a signal."""
+    a = F.col("reports_with_both")
+    return (scored.withColumns({"prr_signal": S.prr_signal(F.col("prr"), F.col("chi_squared"), a),
+                                "ror_signal": S.ror_signal(F.col("ror_lower_95"), a)})
+            .withColumn("signal_flag", F.col("prr_signal") & F.col("ror_signal")))
+
+
 def validate_positive_controls(controls: DataFrame, signals: DataFrame, now: datetime) -> DataFrame:
     """Each known association (repeats kept) with its statistics, whether it is detected, and a note."""
     stats = signals.select(

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxsignal.functions import cleaning as C
+from rxsignal.functions.prepared import built_once
 from rxsignal.sources.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
 
 DEDUP_KEYS = ["safetyreportid", "drug_name", "reaction_name"]
@@ -27,50 +28,65 @@ def eligibility_cutoff(as_of: date, years: int = ELIGIBLE_YEARS) -> Column:
     return F.add_months(F.lit(as_of), -12 * years)
 
 
-def filter_eligible(bronze: DataFrame, as_of: date, years: int = ELIGIBLE_YEARS) -> DataFrame:
-    """Rows with a report id, a drug name and a valid receipt date on or after ``as_of`` minus ``years``."""
+@built_once
+def _eligible(as_of: date, years: int) -> Column:
     received = C.strict_date(F.col("received_date"))
     # Valid dates sort as their text does; comparing the text lets the scan skip old data.
     earliest = F.date_format(eligibility_cutoff(as_of, years), "yyyyMMdd")
-    return bronze.filter(
-        (F.col("received_date") >= earliest) &
-        F.col("safetyreportid").isNotNull()
+    return (
+        (F.col("received_date") >= earliest)
+        & F.col("safetyreportid").isNotNull()
         & F.col("drug_name").isNotNull()
         & (received >= eligibility_cutoff(as_of, years))
     )
 
 
+def filter_eligible(bronze: DataFrame, as_of: date, years: int = ELIGIBLE_YEARS) -> DataFrame:
+    """Rows with a report id, a drug name and a valid receipt date on or after ``as_of`` minus ``years``."""
+    return bronze.filter(_eligible(as_of, years))
+
+
+def dedup_order(columns: list[str]) -> list[str]:
+    """The columns that decide between rows of one key, most important first.
+
+    Rows tied on ``DEDUP_ORDER`` are normally identical; the remaining columns make the choice
+    deterministic when they are not.
+    """
+    return [*DEDUP_ORDER, *[c for c in columns if c not in DEDUP_KEYS and c not in DEDUP_ORDER]]
+
+
+@built_once
+def _place(order: tuple[str, ...]) -> Column:
+    return F.row_number().over(Window.partitionBy(*DEDUP_KEYS).orderBy(*[F.col(c).desc_nulls_last() for c in order]))
+
+
 def dedup_latest(eligible: DataFrame) -> DataFrame:
-    """One row per (report, raw drug, raw reaction): the latest-loaded one, ties broken by ``DEDUP_ORDER``.
+    """One row per (report, raw drug, raw reaction): the latest-loaded one, ties broken by :func:`dedup_order`.
 
     Written as ``row_number() == 1`` so Spark plans a group limit on both sides of
     the shuffle: every map task first keeps only its best row per key, so a key
     repeated millions of times (a replayed load, a hot report) sends at most one
     row per task to its reducer instead of piling the whole group into one task.
     """
-    rest = [c for c in eligible.columns if c not in DEDUP_KEYS and c not in DEDUP_ORDER]
-    # Rows tied on the rule are normally identical; ordering on the remaining columns
-    # makes the choice deterministic when they are not.
-    order = [F.col(c).desc_nulls_last() for c in (*DEDUP_ORDER, *rest)]
-    w = Window.partitionBy(*DEDUP_KEYS).orderBy(*order)
-    return eligible.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-
+    return eligible.withColumn("_rn", _place(tuple(dedup_order(eligible.columns)))).filter("_rn = 1").drop("_rn")
 
-def clean_columns(rows: DataFrame, now: datetime, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The silver projection of deduplicated bronze rows, plus ``drug_name_clean`` for the synonym join.
 
-    Columns named in ``keep`` are carried through unchanged.
-    """
-    rows = rows.withColumns({
+@built_once
+def _parsed() -> dict[str, Column]:
+    return {
         "_years": C.age_in_years(F.col("patient_onsetage"), F.col("patient_onsetage_unit")),
         "_event": C.strict_date(F.col("event_date")),
         "_report": C.strict_date(F.col("report_date")),
-    })
+    }
+
+
+@built_once
+def _cleaned(now: datetime) -> list[Column]:
     years, event, report = F.col("_years"), F.col("_event"), F.col("_report")
-    return rows.select(
+    return [
         C.event_key(F.col("safetyreportid"), F.col("drug_name"), F.col("reaction_name")).alias("event_id"),
         F.col("safetyreportid").alias("report_id"),
-        "report_type",
+        F.col("report_type"),
         C.flag_or_zero(F.col("serious")).alias("serious"),
         C.flag_or_zero(F.col("seriousness_death")).alias("is_fatal"),
         C.flag_or_zero(F.col("seriousness_hospitalization")).alias("is_hospitalized"),
@@ -82,23 +98,44 @@ def clean_columns(rows: DataFrame, now: datetime, keep: tuple[str, ...] = ()) ->
         C.weight_kg(F.col("patient_weight")).alias("patient_weight_kg"),
         C.upper_trim(F.col("drug_name")).alias("drug_name_raw"),
         C.clean_drug_name(F.col("drug_name")).alias("drug_name_clean"),
-        "drug_characterization",
+        F.col("drug_characterization"),
         C.suspect_flag(F.col("drug_characterization")).alias("is_suspect"),
-        "drug_route",
+        F.col("drug_route"),
         C.dose_number(F.col("drug_dose_value")).alias("drug_dosage_value"),
         F.col("drug_dose_unit").alias("drug_dosage_unit"),
-        "drug_indication",
+        F.col("drug_indication"),
         C.upper_trim(F.col("reaction_name")).alias("reaction_name"),
-        "reaction_meddra_pt", "reaction_meddra_llt",
+        F.col("reaction_meddra_pt"), F.col("reaction_meddra_llt"),
         C.outcome_label(F.col("reaction_outcome")).alias("reaction_outcome"),
         event.alias("event_date"),
         report.alias("report_date"),
         C.strict_date(F.col("received_date")).alias("received_date"),
         C.days_between(report, event).alias("days_to_event"),
-        "loaded_at", "source_drug", "source_date",
+        F.col("loaded_at"), F.col("source_drug"), F.col("source_date"),
         F.lit(now).cast("timestamp_ntz").alias("built_at"),
-        *keep,
-    )
+    ]
+
+
+def clean_columns(rows: DataFrame, now: datetime, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The silver projection of deduplicated bronze rows, plus ``drug_name_clean`` for the synonym join.
+
+    Columns named in ``keep`` are carried through unchanged.
+    """
+    return rows.withColumns(_parsed()).select(*_cleaned(now), *keep)
+
+
+def canonical_names(rows: DataFrame, synonyms: DataFrame) -> DataFrame:
+    """Adds ``drug_name_raw`` and ``canonical_name`` to rows with a ``drug_name`` as reported."""
+    syn = synonyms.select(F.col("drug_name_variant").alias("_clean"), F.col("canonical_name").alias("_canonical"))
+    named = rows.withColumns({"drug_name_raw": C.upper_trim(F.col("drug_name")), "_clean": C.clean_drug_name(F.col("drug_name"))})
+    canonical = C.canonical_drug(F.col("_canonical"), F.col("_clean"), F.col("drug_name_raw"))
+    return named.join(syn, "_clean", "left").withColumn("canonical_name", canonical).drop("_clean", "_canonical")
+
+
+@built_once
+def _canonical() -> list[Column]:
+    name = C.canonical_drug(F.col("_canonical"), F.col("drug_name_clean"), F.col("drug_name_raw"))
+    return [name.alias(c) if c == "drug_name" else F.col(c) for c in SILVER_COLUMNS]
 
 
 def canonicalize(cleaned: DataFrame, synonyms: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -109,14 +146,17 @@ def canonicalize(cleaned: DataFrame, synonyms: DataFrame, keep: tuple[str, ...]
     syn = (synonyms.select(F.col("drug_name_variant").alias("drug_name_clean"),
                                       F.col("canonical_name").alias("_canonical")))
     joined = cleaned.join(syn, "drug_name_clean", "left")
-    return joined.withColumn(
-        "drug_name", C.canonical_drug(F.col("_canonical"), F.col("drug_name_clean"), F.col("drug_name_raw"))
-    ).select(*SILVER_COLUMNS, *keep)
+    return joined.select(*_canonical(), *keep)
+
+
+@built_once
+def _bronze() -> list[Column]:
+    return [F.col(c) for c in BRONZE_COLUMNS]
 
 
 def build_silver(bronze: DataFrame, synonyms: DataFrame, as_of: date, now: datetime) -> DataFrame:
     """Full rebuild of silver from bronze rows and the checked synonym seed."""
-    latest = dedup_latest(filter_eligible(bronze.select(*BRONZE_COLUMNS), as_of))
+    latest = dedup_latest(filter_eligible(bronze.select(*_bronze()), as_of))
     return canonicalize(clean_columns(latest, now), synonyms)
 
 
@@ -124,8 +164,9 @@ def high_water_mark(silver: DataFrame | None) -> datetime:
     """Greatest ``loaded_at`` in silver, or 1900-01-01 when silver is empty or absent."""
     if silver is None:
         return EPOCH_MARK
-    row = silver.agg(F.max("loaded_at").alias("m")).first()
-    return EPOCH_MARK if row is None or row["m"] is None else row["m"]
+    # Each task sends its greatest value, so this takes no shuffle.
+    row = silver.select("loaded_at").orderBy(F.col("loaded_at").desc_nulls_last()).first()
+    return EPOCH_MARK if row is None or row["loaded_at"] is None else row["loaded_at"]
 
 
 def select_increment(bronze: DataFrame, mark: datetime) -> DataFrame:

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxsignal.functions import cleaning as C
-from rxsignal.operators import ingest, insights, marts, quality, serving, signals, silver as silver_ops
+from rxsignal.operators import cases, combinations, ingest, insights, marts, naming, periods, quality, serving, signals, silver as silver_ops
 from rxsignal.plans.workspace import GOLD_BUILDERS, GOLD_TABLES, RunSettings, Workspace
-from rxsignal.sources.runs import read_runs, write_run
+from rxsignal.sources.runs import append_attempt, read_attempts, read_runs, write_run
 from rxsignal.sources import pages as pages_src
+from rxsignal.sources.schemas import QUARANTINE
 from rxsignal.sources.seeds import seed_summary
 from rxsignal.sources.tables import publish
 
@@ -96,12 +97,7 @@ def normalize_drug_names(spark: SparkSession, folder: str) -> DataFrame:
 def canonicalize_drugs(spark: SparkSession, folder: str) -> DataFrame:
     ws = Workspace(spark, folder)
     names = ws.bronze().select("drug_name").filter(F.col("drug_name").isNotNull()).dropDuplicates()
-    syn = ws.synonyms().select(F.col("drug_name_variant").alias("_clean"), "canonical_name")
-    cleaned = names.select("drug_name", C.upper_trim(F.col("drug_name")).alias("drug_name_raw"),
-                           C.clean_drug_name(F.col("drug_name")).alias("_clean"))
-    return cleaned.join(syn, "_clean", "left").select(
-        "drug_name", "drug_name_raw",
-        C.canonical_drug(F.col("canonical_name"), F.col("_clean"), F.col("drug_name_raw")).alias("canonical_name"))
+    return silver_ops.canonical_names(names, ws.synonyms()).select("drug_name", "drug_name_raw", "canonical_name")
 
 
 # ---- silver ----------------------------------------------------------------------------------
@@ -436,20 +432,22 @@ def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
     ws = Workspace(spark, folder)
     s = ws.settings
     _, failed = ingest.split_validated(ingest.validate_rows(ingest.flatten_reports(ws.pages())))
-    rows = ingest.quarantine_rows(failed, s.run_id, s.now)
+    run = spark.createDataFrame([(s.run_id,)], "ingestion_batch_id string")
     table = f"{ws.root}/quarantine"
-    write_run(rows, table, "ingestion_batch_id")
-    return read_runs(spark, table, rows.schema).filter(F.col("ingestion_batch_id") == s.run_id)
+    append_attempt(ingest.quarantine_rows(failed, s.run_id, s.now), run, table, "ingestion_batch_id")
+    stored = read_attempts(spark, table, QUARANTINE, ("ingestion_batch_id",))
+    return stored.filter(F.col("ingestion_batch_id") == s.run_id).drop("source_date")
 
 
 def rejected_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Reports with rejected rows over all load runs, one run per search-window end."""
     ws = Workspace(spark, folder)
     _, failed = ingest.split_validated(ingest.validate_rows(ingest.flatten_reports(ws.pages())))
-    rows = ingest.quarantine_rows(failed, F.col("window_end"), ws.settings.now)
+    runs = ws.pages().select(F.col("window_end").alias("ingestion_batch_id")).distinct()
     table = f"{ws.root}/quarantine-by-window"
-    write_run(rows, table, "ingestion_batch_id")
-    return quality.rejected_reports(read_runs(spark, table, rows.schema), ws.bronze())
+    append_attempt(ingest.quarantine_rows(failed, F.col("window_end"), ws.settings.now), runs, table, "ingestion_batch_id")
+    stored = read_attempts(spark, table, QUARANTINE, ("ingestion_batch_id",))
+    return quality.rejected_reports(stored.join(runs, "ingestion_batch_id", "left_semi"), ws.bronze())
 
 
 def run_verdict(spark: SparkSession, folder: str) -> DataFrame:
@@ -511,9 +509,46 @@ def export_gold_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reporting_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.reporting_anomalies(Workspace(spark, folder).silver())
+    ws = Workspace(spark, folder)
+    return insights.reporting_anomalies(ws.silver(), ws.settings.as_of)
 
 
 def drug_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     ws = Workspace(spark, folder)
     return insights.drug_risk_scores(ws.gold("drug_safety_profile"), ws.gold("disproportionality"))
+
+
+# ---- case linkage, combinations and periods -----------------------------------------------------
+
+REPORT_START, REPORT_END = date(2026, 1, 1), date(2026, 6, 30)
+
+
+def duplicate_cases(spark: SparkSession, folder: str) -> DataFrame:
+    return cases.duplicate_cases(Workspace(spark, folder).silver())
+
+
+def report_follow_ups(spark: SparkSession, folder: str) -> DataFrame:
+    return cases.report_follow_ups(Workspace(spark, folder).bronze())
+
+
+def synonym_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    ws = Workspace(spark, folder)
+    return naming.synonym_suggestions(ws.silver(), ws.synonyms(), ws.monitored())
+
+
+def interaction_signals(spark: SparkSession, folder: str) -> DataFrame:
+    return combinations.interaction_signals(Workspace(spark, folder).silver())
+
+
+def combination_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return combinations.combination_risk(Workspace(spark, folder).silver())
+
+
+def signal_trend(spark: SparkSession, folder: str) -> DataFrame:
+    ws = Workspace(spark, folder)
+    return periods.signal_trend(ws.silver(), ws.monitored())
+
+
+def periodic_safety_report(spark: SparkSession, folder: str) -> DataFrame:
+    ws = Workspace(spark, folder)
+    return periods.periodic_safety_report(ws.silver(), ws.monitored(), REPORT_START, REPORT_END)

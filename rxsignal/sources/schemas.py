@@ -39,6 +39,16 @@ POSITIVE_CONTROLS = _struct([
     ("drug_name", S), ("reaction_name", S), ("expected_signal", T.BooleanType()), ("source", S),
 ])
 
+# Rows that failed validation, and what each run did for a query drug and window end.
+QUARANTINE = _struct([
+    ("page_id", L), ("report_pos", I), ("drug_pos", I), ("reaction_pos", I), ("safetyreportid", S),
+    ("errors", T.ArrayType(S)), ("source_drug", S), ("ingestion_batch_id", S), ("quarantined_at", TS), ("source_date", S),
+])
+LOAD_AUDIT = _struct([
+    ("source_drug", S), ("source_date", S), ("ingestion_batch_id", S), ("skipped", T.BooleanType()),
+    ("reports", L), ("flattened", L), ("loaded", L), ("failed", L), ("audited_at", TS),
+])
+
 SILVER_COLUMNS = [
     "event_id", "report_id", "report_type", "serious", "is_fatal", "is_hospitalized",
     "is_life_threatening", "is_disability", "patient_age", "patient_age_group", "patient_sex",

@@ -5,26 +5,26 @@ fixed schemas of :mod:`rxsignal.sources.schemas`.
 
 Result tables are *versioned folders*: each full rebuild writes a new version
 next to the old ones, and only after that write succeeds is the version named
-in the table's manifest (an append-only folder of one-line JSON files). Readers
-resolve the newest listed version, so a failed or running rebuild never
+in the table's manifest (an append-only folder with one partition per version).
+Readers resolve the newest listed version, so a failed or running rebuild never
 changes what they see, and nothing ever overwrites a folder being read. Old
 versions are left in place for the operator's retention policy.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxsignal.sources.schemas import TABLE_SCHEMAS
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
-    T.StructField("path", T.StringType()),
     T.StructField("published_at", T.StringType()),
 ])
 
@@ -65,21 +65,27 @@ def publish(df: DataFrame, table_path: str, partition_by: list[str] | None = Non
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.parquet(path)
     published = datetime.now(timezone.utc).isoformat()
-    entry = spark.createDataFrame([(version, path, published)], MANIFEST_SCHEMA)
-    entry.coalesce(1).write.mode("append").json(f"{table_path}/manifest")
+    entry = spark.createDataFrame([(version, published)], MANIFEST_SCHEMA)
+    entry.coalesce(1).write.mode("append").partitionBy("version").json(f"{table_path}/manifest")
     return path
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of a partition column that hold data, from the names of the files alone; none if the folder is missing."""
+    try:
+        files = spark.read.schema(f"`{column}` string").text(path).inputFiles()
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    found = (re.search(rf"/{re.escape(column)}=([^/]+)/[^/]+$", name) for name in files)
+    return sorted({match[1] for match in found if match})
+
+
 def current_path(spark: SparkSession, table_path: str) -> str | None:
     """Path of the newest published version, or None when the table does not exist yet."""
-    try:
-        manifest = spark.read.schema(MANIFEST_SCHEMA).json(f"{table_path}/manifest")
-        row = manifest.agg(F.max_by("path", "version").alias("path")).first()
-    except Exception as exc:  # a missing manifest folder means the table was never published
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    return None if row is None else row["path"]
+    versions = partition_values(spark, f"{table_path}/manifest", "version")
+    return f"{table_path}/versions/{versions[-1]}" if versions else None
 
 
 def read_current(spark: SparkSession, table_path: str, schema: T.StructType | None = None) -> DataFrame | None:

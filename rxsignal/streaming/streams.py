@@ -12,6 +12,10 @@ the batch build does and stored as an increment beside silver's base. Reading ke
 per ``event_id``, the row that ranks highest in the dedup order (latest load first).
 Because each row's rank is stored with it, a replayed or late file can never undo a newer
 value; Spark's own streaming ``dropDuplicates`` would keep the *first* row instead.
+
+``stream_alerts`` raises one alert per report and drug. Which alerts were raised is kept in the checkpointed
+state, and the file sink lists each micro-batch's files once, so neither a restart nor a replayed batch raises
+an alert again.
 """
 
 from __future__ import annotations
@@ -24,8 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rxsignal.operators import ingest
-from rxsignal.operators.silver import DEDUP_ORDER, canonicalize, clean_columns, dedup_latest, filter_eligible
-from rxsignal.sources.runs import write_run
+from rxsignal.operators.marts import restrict_to_cohort
+from rxsignal.operators.silver import canonical_names, canonicalize, clean_columns, dedup_latest, dedup_order, filter_eligible
+from rxsignal.sources.runs import append_attempt
 from rxsignal.sources.bronze import append_bronze, read_bronze
 from rxsignal.sources.layers import add_increment, compact, read_layers
 from rxsignal.sources.schemas import BRONZE_COLUMNS, BRONZE_REPORTS, REPORT_PAGES, SILVER_COLUMNS
@@ -59,7 +64,8 @@ def stream_bronze(spark: SparkSession, landing: str, bronze_table: str, checkpoi
         try:
             passed, failed = ingest.split_validated(validated)
             if quarantine_table:  # before bronze, which marks the batch as done
-                write_run(ingest.quarantine_rows(failed, run_id, now), quarantine_table, "ingestion_batch_id")
+                append_attempt(ingest.quarantine_rows(failed, run_id, now), ingest.handled_pairs(batch, run_id),
+                               quarantine_table, "ingestion_batch_id")
             append_bronze(ingest.stamp_lineage(passed, run_id, now).select(*BRONZE_COLUMNS), bronze_table)
         finally:
             validated.unpersist()
@@ -86,10 +92,34 @@ def stream_silver(spark: SparkSession, bronze_source: str, silver_table: str, ch
     return writer.start()
 
 
+def death_alerts(rows: DataFrame, synonyms: DataFrame, monitored: DataFrame) -> DataFrame:
+    """(report_id, drug_name) of the bronze rows that tell of a death with a monitored drug as suspect; repeats stay."""
+    fatal = rows.filter("seriousness_death = 1 and drug_characterization = 1 and drug_name is not null")
+    named = canonical_names(fatal.select(F.col("safetyreportid").alias("report_id"), "drug_name"), synonyms)
+    return restrict_to_cohort(named.select("report_id", F.col("canonical_name").alias("drug_name")), monitored).select("report_id", "drug_name")
+
+
+def stream_alerts(spark: SparkSession, bronze_source: str, alerts_table: str, checkpoint: str, synonyms: DataFrame,
+                  monitored: DataFrame, max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start raising alerts for deaths from bronze files under ``bronze_source``: (report_id, drug_name, alerted_at).
+
+    The state holds the report and drug of every alert for good, as a follow-up may come at any time. Read the
+    table with ``spark.read.parquet``, which returns the files of finished micro-batches only.
+    """
+    reader = spark.readStream.schema(BRONZE_REPORTS)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    alerts = death_alerts(reader.parquet(bronze_source), synonyms, monitored).dropDuplicates(["report_id", "drug_name"])
+    writer = (alerts.withColumn("alerted_at", F.current_timestamp().cast("timestamp_ntz"))
+              .writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start(alerts_table)
+
+
 def ranked_silver(rows: DataFrame, synonyms: DataFrame, as_of: date, now: datetime) -> DataFrame:
     """Silver rows of a bronze slice plus their dedup rank, for rank-aware merging."""
     latest = dedup_latest(filter_eligible(rows.select(*BRONZE_COLUMNS), as_of))
-    keyed = latest.withColumn(RANK, F.struct(*[F.col(c) for c in DEDUP_ORDER]))
+    keyed = latest.withColumn(RANK, F.struct(*dedup_order(latest.columns)))
     return canonicalize(clean_columns(keyed, now, keep=(RANK,)), synonyms, keep=(RANK,))
 
 

@@ -10,7 +10,6 @@ from rxsignal.plans import jobs, loads
 from rxsignal.sources.bronze import read_bronze
 from rxsignal.sources.export import export_csv, read_csv_export
 from rxsignal.sources.pages import read_report_pages
-from rxsignal.sources.runs import read_runs
 from rxsignal.sources.schemas import BRONZE_REPORTS
 
 NOW = datetime(2026, 7, 3)
@@ -117,9 +116,8 @@ def test_rejected_rows_survive_a_failed_load(spark, tmp_path, monkeypatch):
         with pytest.raises(ZeroDivisionError):
             run()
     run()
-    schema = "safetyreportid string, ingestion_batch_id string"
-    stored = read_runs(spark, rejects, spark.createDataFrame([], schema).schema).collect()
-    assert [tuple(r) for r in stored] == [("2", "run")] and read_bronze(spark, table).count() == 1
+    stored = loads.read_rejects(spark, rejects).collect()
+    assert [(r.safetyreportid, r.ingestion_batch_id) for r in stored] == [("2", "run")] and read_bronze(spark, table).count() == 1
 
 
 def test_failed_checks_mark_the_run(spark):
