@@ -14,10 +14,13 @@ from rxsignal.llm.bpe import decode_tokens, encode_texts
 from rxsignal.llm.contamination import find_benchmark_passages
 from rxsignal.llm.fingerprints import edit_sensitivity
 from rxsignal.llm.languages import identify_languages, learn_languages
+from rxsignal.llm.neighbours import nearest_by_product
 from rxsignal.llm.passages import remove_repeated_passages
+from rxsignal.llm.phrases import find_collocations
 from rxsignal.llm.quality import SAMPLE, Model, score_quality, train
 from rxsignal.llm.similarity import similar_documents
 from rxsignal.llm.url_rules import judge_urls, rules_table
+from rxsignal.llm.vectors import whole_vectors
 from rxsignal.llm.warc import archive_folder, read_archives, write_archives
 from rxsignal.llm.wrappers import extract_articles
 
@@ -120,3 +123,15 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     found = edit_sensitivity(_table(spark, folder, "documents"))
     return found.withColumn("edited_sha256", _digest(F.col("edited_text"))).select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def bound_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return find_collocations(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    vectors = whole_vectors(_table(spark, folder, "embeddings"), "vec_id", "embedding", 1024)
+    found = nearest_by_product(vectors, vectors.filter("vec_id % 100 = 0"))
+    return found.select("query_id", "rank", "vec_id", "score")
