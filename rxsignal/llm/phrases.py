@@ -4,8 +4,8 @@ The tree of all suffixes of the corpus, cut off after a few words, holds the cou
 the leaves below its node. It is built by vertical partitioning, as ERA does for strings on disk: suffixes are divided by
 their first words into groups that fit a memory budget, and each group's subtrees are built on their own.
 
-Few phrases occur often, so a first pass counts words and pairs of words in a table of counters of fixed size, by hash. A
-suffix is cut where the next pair can't be frequent. Counters only ever count too much, so no frequent phrase is lost.
+Few phrases occur often, so a first pass counts runs of up to three words in a table of counters of fixed size, by hash. A
+suffix is cut where the next run can't be frequent. Counters only ever count too much, so no frequent phrase is lost.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ WORDS = [f"w{i}" for i in range(1, DEPTH + 1)]
 
 
 def _runs(batch: pa.RecordBatch) -> Iterator[tuple]:
-    """For each block of texts its lower-case bytes and words, and per word its text's row, its hash together with the
-    language, the hash of the pair that it begins, and whether it does begin one."""
+    """For each block of texts its lower-case bytes and words, each word's row, and the runs of one, two and three words: their
+    hashes, which depend on the language too, and whether each word does begin one."""
     langs = batch.column("lang").dictionary_encode()
     salt = np.array([hash_text(x) for x in langs.dictionary.to_pylist()] or [0], np.uint64)
     codes = langs.indices.to_numpy(zero_copy_only=False)
@@ -44,11 +44,12 @@ def _runs(batch: pa.RecordBatch) -> Iterator[tuple]:
             continue
         row = low + np.repeat(np.arange(len(offsets) - 1), np.diff(words.first))
         breaks = np.concatenate([[0], np.cumsum(BREAKS[content])])
-        pair = np.zeros(len(row), bool)
-        pair[:-1] = (row[1:] == row[:-1]) & (breaks[words.ends[:-1]] == breaks[words.starts[1:]])
+        pair = np.zeros(len(row) + 1, bool)
+        pair[:-2] = (row[1:] == row[:-1]) & (breaks[words.ends[:-1]] == breaks[words.starts[1:]])
         single = mix(words.hashes ^ salt[codes[row]])
         double = mix(single * np.uint64(3) + np.roll(words.hashes, -1))
-        yield content, words, row, single, double, pair
+        triple = mix(double * np.uint64(3) + np.roll(words.hashes, -2))
+        yield content, words, row, [(single, np.ones(len(row), bool)), (double, pair[:-1]), (triple, pair[:-1] & pair[1:])]
 
 
 def hash_text(text: str) -> int:
@@ -60,12 +61,12 @@ def hash_text(text: str) -> int:
 
 
 def _count_by_hash(bits: int) -> Callable:
-    """Counts of words and pairs by hash, of one task: the counters that aren't 0, in slices. 255 stands for more, too."""
+    """Counts of runs by hash, of one task: the counters that aren't 0, in slices. 255 stands for more, too."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(1 << bits, np.uint8)
         for batch in batches:
-            for _, _, _, single, double, pair in _runs(batch):
-                at, n = np.unique(np.concatenate([single, double[pair]]) >> np.uint64(64 - bits), return_counts=True)
+            for _, _, _, runs in _runs(batch):
+                at, n = np.unique(np.concatenate([hashes[begins] for hashes, begins in runs]) >> np.uint64(64 - bits), return_counts=True)
                 counters[at] = np.minimum(counters[at] + n, 255)
         for number in range(len(counters) // SLICE):
             part = counters[number * SLICE:(number + 1) * SLICE]
@@ -88,7 +89,7 @@ def _frequent(min_count: int) -> Callable:
 
 
 def frequent_hashes(texts: DataFrame, min_count: int) -> np.ndarray:
-    """One bit for each value of the leading bits of a hash: unset if no word or pair with it can reach the least count."""
+    """One bit for each value of the leading bits of a hash: unset if no run with it can reach the least count."""
     size = text_bytes(texts, "text")
     bits = min(MAX_BITS, max(SLICE.bit_length() - 1, math.ceil(math.log2(size / 32 + 1))))
     counted = texts.mapInArrow(_count_by_hash(bits), "slice int, places binary, counts binary")
@@ -112,15 +113,14 @@ def _suffixes(frequent: np.ndarray) -> Callable:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = batch.column("lang").to_pylist()
-            for content, words, row, single, double, pair in _runs(batch):
+            for content, words, row, runs in _runs(batch):
                 n = len(row)
-                more = np.concatenate([pair & known(double), np.zeros(DEPTH, bool)])
-                depth = known(single).astype(np.int64)
-                key = np.where(depth > 0, single, _salt(row, langs))
-                going = depth > 0
+                one, two, three = (np.concatenate([begins & known(hashes), np.zeros(DEPTH, bool)]) for hashes, begins in runs)
                 following = np.concatenate([words.hashes, np.zeros(DEPTH, np.uint64)])
+                going = one[:n]
+                depth, key = going.astype(np.int64), np.where(going, runs[0][0], _salt(row, langs))
                 for i in range(1, DEPTH):
-                    going = going & more[i - 1:n + i - 1]
+                    going = going & (two[:n] if i == 1 else three[i - 2:n + i - 2])
                     depth += going
                     key = np.where(going, mix(key * np.uint64(5) + following[i:n + i]), key)
                 _, first, counts = np.unique(key, return_index=True, return_counts=True)
@@ -181,7 +181,9 @@ def count_phrases(docs: DataFrame, min_count: int, budget: int = BUDGET) -> tupl
     for size in (1, 2):
         keys = ["lang", *WORDS[:size]]
         large = divided.filter(F.col("prefix") == size).groupBy(*keys).count().filter(F.col("count") > budget).select(*keys, F.lit(1).alias("longer"))
-        divided = divided.join(large, keys, "left").withColumn("prefix", F.col("prefix") + F.coalesce("longer", F.lit(0))).drop("longer")
+        # Written first, so that Spark knows how small it is before it plans the join.
+        divided = divided.join(materialize(large.coalesce(1), "prefixes"), keys, "left").withColumn(
+            "prefix", F.col("prefix") + F.coalesce("longer", F.lit(0))).drop("longer")
     groups = max(1, math.ceil(suffixes.count() / budget * 2))
     start = F.xxhash64("lang", "w1", F.when(F.col("prefix") > 1, F.col("w2")), F.when(F.col("prefix") > 2, F.col("w3")))
     nodes = divided.withColumn("group", F.pmod(start, F.lit(groups))).groupBy("group").applyInArrow(
