@@ -29,7 +29,7 @@ def pct_half_up(part: Column, whole: Column, places: int = 2) -> Column:
     scale = 10**places
     num = F.lit(2 * 100 * scale) * part.cast("long") + whole.cast("long")
     den = F.lit(2) * whole.cast("long")
-    q = F.when(whole.cast("long") > 0, F.floor(num / den).cast("long"))
+    q = F.when(whole.cast("long") > 0, F.call_function("div", num, den))
     return (q.cast("double") / F.lit(float(scale))).cast("double")
 
 
@@ -42,5 +42,5 @@ def mean_half_up(scaled_total: Column, count: Column, places: int = 1) -> Column
     """Exact mean rounded half up, from an integer ``scaled_sum`` and a count; null when count is 0."""
     t = scaled_total.cast("long")
     n = count.cast("long")
-    q = F.floor((F.lit(2) * t + n) / (F.lit(2) * n))
-    return F.when(n > 0, q.cast("double") / F.lit(float(10**places)))
+    q = F.when(n > 0, F.call_function("div", F.lit(2) * t + n, F.lit(2) * n))
+    return q.cast("double") / F.lit(float(10**places))

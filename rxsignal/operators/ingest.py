@@ -29,6 +29,8 @@ VALID_SEX_CODES = (0, 1, 2)
 VALID_SERIOUS_CODES = (1, 2)
 AGE_RANGE = (0, 150)
 
+BROADCAST_IDS = 1_000_000  # page ids that are sent to every task, about 8 MB
+
 
 def _field(v: Column, name: str) -> Column:
     return F.variant_get(v, f"$.{name}", "variant")
@@ -187,13 +189,17 @@ def stamp_lineage(passed: DataFrame, run_id: str, now: datetime) -> DataFrame:
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
-    """Pages that landed more than once with the same query, window end and body count once.
+    """Pages that landed more than once with the same query, window end and body count once, by the smallest id.
 
-    Deduplicates on a SHA-256 of the body so the shuffle carries 32 bytes, not the body.
+    Only ids and hashes are compared; the repeated ids, normally few, are then left out. Bodies are shuffled only
+    if there are too many of these to send to every task.
     """
-    keyed = pages.withColumn("_body_hash", F.sha2(F.col("body"), 256))
-    w = keyed.groupBy("query_drug", "window_end", "_body_hash").agg(F.min("page_id").alias("page_id"))
-    return keyed.join(w, ["query_drug", "window_end", "_body_hash", "page_id"], "left_semi").drop("_body_hash")
+    keys = ["query_drug", "window_end", "_body"]
+    hashed = pages.select("page_id", "query_drug", "window_end", F.sha2(F.col("body"), 256).alias("_body"))
+    several = hashed.groupBy(*keys).agg(F.min("page_id").alias("_first"), F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    repeated = hashed.join(several, keys).filter("page_id <> _first").select("page_id").checkpoint()
+    few = repeated.count() <= BROADCAST_IDS
+    return pages.join(F.broadcast(repeated) if few else repeated, "page_id", "left_anti")
 
 
 def within_windows(bronze: DataFrame, requested: DataFrame) -> DataFrame:
@@ -277,9 +283,10 @@ def validation_summary(validated: DataFrame, sample: int = 5) -> DataFrame:
     """Total, passed, failed, pass rate (0 when empty) and the error lists of the first ``sample`` failures.
 
     The sample is a top-k (each task keeps its first ``sample`` failures), never a
-    collection of every failure.
+    collection of every failure. The outcome of each row is stored, so pages are parsed once.
     """
     keys = ["page_id", "report_pos", "drug_pos", "reaction_pos"]
+    validated = validated.select(*keys, "passed", "errors").checkpoint()
     counts = validated.agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("passed")).alias("passed"),

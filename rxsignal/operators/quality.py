@@ -78,45 +78,36 @@ FRESHNESS_ERROR_DAYS = 7
 
 
 def data_quality_metrics(bronze: DataFrame, silver: DataFrame) -> DataFrame:
-    """Eleven metrics, one row each: one aggregate over bronze and one over silver, stacked long."""
-    b = bronze.agg(F.count(F.lit(1)).alias("bronze_rows")).select(
-        F.lit("bronze_rows").alias("metric"), F.lit("bronze").alias("scope"),
-        F.col("bronze_rows").cast("double").alias("value"),
-        F.lit(None).cast("double").alias("value_pct"), F.lit(None).cast("string").alias("detail"))
-    s = silver.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("report_id").alias("reports"),
-        F.count_distinct("drug_name").alias("drugs"),
-        F.count_distinct("reaction_name").alias("reactions"),
-        F.count_if(F.col("patient_sex") == "Unknown").alias("sex_unknown"),
-        F.count_if(F.col("patient_age").isNull()).alias("age_null"),
-        F.count_if(F.col("reaction_name").isNull()).alias("reaction_null"),
-        F.count_distinct("event_id").alias("event_ids"),
-        F.min("received_date").alias("dmin"),
-        F.max("received_date").alias("dmax"),
-    )
-    n = F.col("rows")
-    null_d = F.lit(None).cast("double")
-    null_s = F.lit(None).cast("string")
+    """Eleven metrics, one row each, stacked long.
 
-    def metric(name: str, value: Column, pct: Column = null_d, detail: Column = null_s) -> Column:
-        return F.struct(F.lit(name).alias("metric"), F.lit("silver").alias("scope"),
+    Plain counts share one pass over silver. Each distinct count reads its own column and moves distinct values only.
+    """
+    null_d, null_s = F.lit(None).cast("double"), F.lit(None).cast("string")
+
+    def metric(name: str, value: Column, pct: Column = null_d, detail: Column = null_s, scope: str = "silver") -> Column:
+        return F.struct(F.lit(name).alias("metric"), F.lit(scope).alias("scope"),
                         value.cast("double").alias("value"), pct.cast("double").alias("value_pct"),
                         detail.cast("string").alias("detail"))
 
-    stacked = s.select(F.inline(F.array(
-        metric("silver_rows", n),
-        metric("silver_distinct_reports", F.col("reports")),
-        metric("silver_distinct_drugs", F.col("drugs")),
-        metric("silver_distinct_reactions", F.col("reactions")),
-        metric("pct_patient_sex_unknown", F.col("sex_unknown"), pct_half_up(F.col("sex_unknown"), n, 2)),
-        metric("pct_patient_age_null", F.col("age_null"), pct_half_up(F.col("age_null"), n, 2)),
-        metric("pct_reaction_name_null", F.col("reaction_null"), pct_half_up(F.col("reaction_null"), n, 2)),
-        metric("event_id_duplicate_rate", n - F.col("event_ids"), pct_half_up(n - F.col("event_ids"), n, 4)),
-        metric("received_date_min", null_d, null_d, F.date_format("dmin", "yyyy-MM-dd")),
-        metric("received_date_max", null_d, null_d, F.date_format("dmax", "yyyy-MM-dd")),
-    )))
-    return b.unionByName(stacked)
+    n, extra = F.col("rows"), F.col("rows") - F.col("ids")
+    plain = silver.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("patient_sex") == "Unknown").alias("patient_sex_unknown"),
+        F.count_if(F.col("patient_age").isNull()).alias("patient_age_null"),
+        F.count_if(F.col("reaction_name").isNull()).alias("reaction_name_null"),
+        F.min("received_date").alias("dmin"), F.max("received_date").alias("dmax"))
+    share = lambda name: metric(f"pct_{name}", F.col(name), pct_half_up(F.col(name), n, 2))
+    by_key = silver.groupBy("event_id").agg(F.count(F.lit(1)).alias("n")).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.count("event_id").alias("ids"))
+    return _union([
+        bronze.agg(F.count(F.lit(1)).alias("n")).select(F.inline(F.array(metric("bronze_rows", F.col("n"), scope="bronze")))),
+        plain.select(F.inline(F.array(
+            metric("silver_rows", n), share("patient_sex_unknown"), share("patient_age_null"), share("reaction_name_null"),
+            metric("received_date_min", null_d, null_d, F.date_format("dmin", "yyyy-MM-dd")),
+            metric("received_date_max", null_d, null_d, F.date_format("dmax", "yyyy-MM-dd"))))),
+        by_key.select(F.inline(F.array(metric("event_id_duplicate_rate", extra, pct_half_up(extra, n, 4))))),
+        *[silver.agg(F.count_distinct(column).alias("n")).select(F.inline(F.array(metric(f"silver_distinct_{name}", F.col("n")))))
+          for name, column in (("reports", "report_id"), ("drugs", "drug_name"), ("reactions", "reaction_name"))]])
 
 
 def not_null_counts(tables: dict[str, DataFrame], checks=NOT_NULL_CHECKS) -> DataFrame:

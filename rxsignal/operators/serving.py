@@ -29,7 +29,7 @@ def global_position(df: DataFrame, *order: Column) -> DataFrame:
 
     Rows are range-partitioned on the order, numbered inside each partition, and
     shifted by the row counts of the partitions before them (a table of one row
-    per partition, which is what gets broadcast). ``order`` must be a total order.
+    per partition, which is what gets broadcast). Rows that tie in ``order`` must be equal.
     """
     ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
     local = ranged.withColumn("_row", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
@@ -56,7 +56,7 @@ def for_drug(df: DataFrame, drug: str | DataFrame, column: str = "drug_name") ->
 
 def list_drugs(profile: DataFrame) -> DataFrame:
     names = profile.select("drug_name").dropDuplicates()
-    return with_position(names, F.col("drug_name").asc()).select("position", "drug_name")
+    return global_position(names, F.col("drug_name").asc()).select("position", "drug_name")
 
 
 def drug_profile(profile: DataFrame, drug: str | DataFrame) -> DataFrame:
@@ -155,7 +155,7 @@ def forest_rows(signals: DataFrame, metric: str = "ROR", limit: int = 15) -> Dat
 def control_results(results: DataFrame) -> DataFrame:
     order = (F.col("detected").desc(), F.col("prr").desc_nulls_last(),
              F.col("drug_name").asc(), F.col("reaction_name").asc())
-    return with_position(results, *order).select(
+    return global_position(results, *order).select(
         "position", "drug_name", "reaction_name", "expected_signal", "a", "prr", "prr_lower_95", "ror",
         "ror_lower_95", "chi_squared", "prr_signal", "ror_signal", "signal_flag", "detected", "validation_note")
 

@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from rxsignal.functions import cleaning as C
+from rxsignal.operators.silver import canonical_names
 
 
 def _one(spark, rows, schema, expr):
@@ -26,12 +27,10 @@ def test_drug_name_cleaning_and_canonical_names(spark):
     got = _one(spark, [(a,) for a, _ in cases], "n string", C.clean_drug_name(F.col("n")))
     assert got == [b for _, b in cases]
     syn = spark.createDataFrame([("TYLENOL", "ACETAMINOPHEN"), ("METFORMIN HCL", "METFORMIN")],
-                                "v string, c string")
-    names = spark.createDataFrame([(a,) for a, _ in cases], "n string").select(
-        "n", C.upper_trim(F.col("n")).alias("raw"), C.clean_drug_name(F.col("n")).alias("clean"))
-    out = names.join(syn, names["clean"] == syn["v"], "left").select(
-        "n", C.canonical_drug(F.col("c"), F.col("clean"), F.col("raw")).alias("canon"))
-    canon = {r["n"]: r["canon"] for r in out.collect()}
+                                "drug_name_variant string, canonical_name string")
+    named = canonical_names(spark.createDataFrame([(a,) for a, _ in cases], "drug_name string"), syn)
+    assert {r["drug_name"]: r["drug_name_raw"] for r in named.collect()}["  Velmide\t5 MG  "] == "VELMIDE\t5 MG"
+    canon = {r["drug_name"]: r["canonical_name"] for r in named.collect()}
     assert canon["Tylenol (acetaminophen)"] == "ACETAMINOPHEN"
     assert canon["metformin HCl ER 500 MG"] == "METFORMIN"
     assert canon["oral"] == "ORAL"
