@@ -1,7 +1,8 @@
 """Merkle-tree fingerprints of documents.
 
-A text is a tree of sections (parted by blank lines), paragraphs (lines) and runs of a few words. Equal
-roots mean equal texts; comparing the leaves shows how much two texts share and where they differ. A
+A text is a tree of sections (parted by blank lines), paragraphs (lines) and runs of a few words. A run ends at
+words that their own hash picks out, so a word put in changes one run and not all after it. Equal roots mean
+equal texts; comparing the leaves shows how much two texts share, and aligning the branches where they differ. A
 fingerprint is a string: the root, a colon, then the leaves, with "." after a paragraph's and ";" after a
 section's last.
 """
@@ -12,7 +13,9 @@ import re
 from base64 import b64encode
 from collections import Counter
 from collections.abc import Iterator
+from difflib import SequenceMatcher
 from hashlib import blake2b
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,22 +25,33 @@ from pyspark.ml.feature import Bucketizer
 
 from rxsignal.llm.frames import text_bytes, without
 
-LEAF_WORDS = 8
+LEAF_WORDS = 8  # on average
 LEAF_CHARS = 8  # of the fingerprint
 BUCKET_BYTES = 4 << 20
-_LEAVES = re.compile(rf"(?:\s*\S+){{1,{LEAF_WORDS}}}|\s+")
+_WORD = re.compile(r"\s*\S+|\s+")
 
 
 def _hash(data: bytes, size: int) -> bytes:
     return blake2b(data, digest_size=size).digest()
 
 
+def _runs(line: str) -> list[bytes]:
+    runs, words = [], []
+    for word in _WORD.findall(line):
+        data = word.encode("utf-8", "surrogatepass")
+        words.append(data)
+        if crc32(data) % LEAF_WORDS == 0:
+            runs.append(b"".join(words))
+            words = []
+    return [*runs, b"".join(words)] if words else runs
+
+
 def fingerprint(text: str | None) -> str:
     """The fingerprint of a whole text. Null counts as empty."""
     sections, paragraphs, roots, branches = [], [], [], []
     for line in [*(text or "").split("\n"), None]:
         if line is not None:
-            leaves = [_hash(leaf.encode("utf-8", "surrogatepass"), 6) for leaf in _LEAVES.findall(line)]
+            leaves = [_hash(run, 6) for run in _runs(line)]
             joined = b"".join(leaves)
             branches.append(_hash(joined, 16))
             paragraphs.append(b64encode(joined).decode())
@@ -62,10 +76,13 @@ def likeness(one: str, other: str) -> float:
 
 
 def differing_paragraphs(one: str, other: str) -> list[tuple[int, int]]:
-    """Section and paragraph numbers, from 0, at which `other` differs from `one`: where an edit took place."""
-    a, b = ([s.split(".") for s in p.partition(":")[2].split(";")] for p in (one, other))
-    return [(i, j) for i in range(max(len(a), len(b))) for j in range(max(len(s[i]) if i < len(s) else 0 for s in (a, b)))
-            if (a[i][j:j + 1] if i < len(a) else []) != (b[i][j:j + 1] if i < len(b) else [])]
+    """Where an edit took place: section and paragraph numbers in `other`, from 0, of what was changed or added, and of
+    what follows a removed part. The branches are aligned, so unchanged parts that have moved along don't count."""
+    a, b = ([(section, paragraph, (leaves, paragraph == 0)) for section, joined in enumerate(print_.partition(":")[2].split(";"))
+             for paragraph, leaves in enumerate(joined.split("."))] for print_ in (one, other))
+    changes = SequenceMatcher(None, [x[2] for x in a], [x[2] for x in b], autojunk=False).get_opcodes()
+    places = [*[x[:2] for x in b], (b[-1][0], b[-1][1] + 1)]
+    return [places[i] for kind, _, _, low, high in changes if kind != "equal" for i in range(low, max(high, low + 1))]
 
 
 def add_fingerprints(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -85,7 +102,8 @@ def edit_sensitivity(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     The edited text ends in the start of the next document's text, in place of its own last third. The
     next document is that of the next lower id, and for the lowest the one of the highest; rows of equal
-    ids follow in order of their texts' hashes, rows without an id come last. Null texts are empty.
+    ids follow in order of their texts' hashes, rows without an id come last. Null texts are empty. An empty
+    table gives no rows.
     Returns doc_id, n_chars, edited_text, fingerprint, edited_fingerprint, near_edited and near_next.
 
     Documents are dealt into buckets of consecutive ids, so each text moves once; a copy of each bucket's
@@ -96,7 +114,7 @@ def edit_sensitivity(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     rank = F.coalesce("doc_id", F.lit(-2**63))
     number = max(1, -(-text_bytes(docs, text) // BUCKET_BYTES))
     cuts = rows.agg(F.percentile_approx("doc_id", [i / number for i in range(1, number)] or [0.5], 10 * number)).first()[0] or []
-    splits = [-float("inf"), *sorted({float(c) for c in cuts}), float("inf")]
+    splits = [-float("inf"), *sorted({float(c) for c in cuts or [0]}), float("inf")]
     rows = rows.withColumn("rank", rank).withColumn("at", F.col("rank").cast("double"))
     rows = Bucketizer(splits=splits, inputCol="at", outputCol="bucket").transform(rows).withColumn("bucket", F.col("bucket").cast("int"))
     heads = {r["bucket"]: r["head"] for r in rows.groupBy("bucket").agg(F.max("rank").alias("head")).collect()}  # a row a bucket

@@ -21,7 +21,8 @@ from rxsignal.llm.url_rules import host_and_path
 
 BITS = 14
 _RUN = 3  # bytes
-MAX_LANGUAGES = 200  # of the counts that reach the driver
+MAX_LANGUAGES = 200  # that are told apart; their counts reach the driver
+OTHER = "und"  # what all further languages count as
 
 
 def _runs(content: np.ndarray) -> np.ndarray:
@@ -35,7 +36,8 @@ def _runs(content: np.ndarray) -> np.ndarray:
 def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, np.ndarray]:
     """Log chances of hashed byte runs in each language, counted over all documents with a text and a language.
 
-    Raises ValueError for more than MAX_LANGUAGES languages.
+    A tag such as en-GB counts as its primary language, en. Of more than MAX_LANGUAGES languages those with the most
+    documents are told apart, and the texts of all others count as one, OTHER.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,9 +53,10 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang") ->
             used = np.flatnonzero(n)
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(used), pa.string()), pa.array(used), pa.array(n[used], pa.int64())], ["lang", "run", "n"])
 
-    rows = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).filter("text is not null and lang is not null")
-    if len(rows.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()) > MAX_LANGUAGES:
-        raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
+    primary = F.lower(F.regexp_extract(F.col(lang), "^[^-_]*", 0))
+    rows = docs.select(F.col(text).alias("text"), primary.alias("lang")).filter("text is not null and lang is not null")
+    common = [r.lang for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()]
+    rows = rows.withColumn("lang", F.when(F.col("lang").isin(common), F.col("lang")).otherwise(OTHER))
     totals: dict[str, np.ndarray] = {}
     for name, at, n in rows.mapInArrow(run, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n")).collect():
         totals.setdefault(name, np.ones(1 << BITS))[at] += n

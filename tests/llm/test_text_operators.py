@@ -221,3 +221,26 @@ def test_fingerprints(docs, monkeypatch):
     for (id_, text), (_, after) in zip(rows, rows[1:] + rows[:1]):
         n = len(text) // 3
         assert found[id_].edited_text == text[:len(text) - n] + after[:n] and found[id_].fingerprint == fingerprints.fingerprint(text)
+
+
+def test_edits_are_located():
+    lines = [" ".join(words_of(i, 80)) for i in range(6)]
+    before = fingerprints.fingerprint("\n".join(lines))
+    moved = fingerprints.fingerprint("\n".join(["New", *lines]))
+    assert fingerprints.differing_paragraphs(before, moved) in ([(0, 0)], [(0, 0), (0, 1)])
+    changed = fingerprints.fingerprint("\n".join([*lines[:3], "word " + lines[3], *lines[4:]]))
+    assert fingerprints.differing_paragraphs(before, changed) == [(0, 3)]
+    # A word in front changes one run of the line only.
+    assert fingerprints.likeness(*map(fingerprints.fingerprint, (lines[0], "word " + lines[0]))) > 0.7
+
+
+def test_tables_without_documents_or_ids(spark, docs):
+    assert fingerprints.edit_sensitivity(docs.limit(0)).count() == 0
+    assert fingerprints.edit_sensitivity(docs.withColumn("doc_id", F.lit(None).cast("long"))).count() == docs.count()
+
+
+def test_rare_languages_count_together(spark, monkeypatch):
+    monkeypatch.setattr("rxsignal.llm.languages.MAX_LANGUAGES", 2)
+    rows = [("aaaa", "en-GB"), ("aaaa", "EN"), ("bbbb", "de_AT"), ("bbbb", "de"), ("cccc", "fr"), ("dddd", "xx")]
+    model = learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert set(model) == {"en", "de", "und"}
