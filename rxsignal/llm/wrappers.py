@@ -1,10 +1,11 @@
 """Main text of web pages, by wrappers inferred for each site.
 
-A page is a stream of text slots, each named by the elements around it. A site's wrapper is an expression
-without alternatives over such slots: pages are aligned with it one after the other, a group that repeats
-becomes a repeated group ("+"), and what only some pages have becomes optional ("?"). Wrappers of parts of
-a site align in the same way, so a site of any size is worked on in parallel. The wrapper then tells which
-of the site's slots hold the article.
+A page is a stream of text blocks, each named by the elements around it. Text that most pages of a site hold
+at the same place is fixed and belongs to the template; all other text fills a slot. A site's wrapper is an
+expression without alternatives over fixed texts and slots: pages are aligned with it one after the other, a
+group that repeats becomes a repeated group ("+"), and what only some pages have becomes optional ("?").
+Wrappers of parts of a site align in the same way, so a site of any size is worked on in parallel. A page's
+article is what fills those slots of the wrapper that lie in the article.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -25,6 +27,7 @@ from rxsignal.llm.frames import materialize, without
 from rxsignal.llm.url_rules import host_and_path
 
 PARTS = 32  # of a site, whose wrappers are aligned apart from each other first
+FIXED_PAGES = 3  # different pages that hold a text at least before it can be fixed
 _PERIOD = 4  # slots in a repeated group at most
 _SHARE = 0.7  # of a site's text that the element around the article holds, where none is marked as article
 
@@ -92,7 +95,10 @@ def page_slots(html: str | None) -> list[tuple[str, str]]:
                 stack.pop()
             names = " ".join("".join(n) for n in _NAMES.findall(match[4])).lower()
             words = re.findall("[a-z]+", names)
-            marked = name in _ASIDE or name == "form" or not _ASIDE_WORDS.isdisjoint(re.findall("[a-z]+", _STATES.sub(" ", names))) and name not in ("html", "body", *_ARTICLES)
+            aside = {name, *re.findall("[a-z]+", _STATES.sub(" ", names))} & _ASIDE_WORDS
+            if any(_tag(e) == "article" for e in stack):
+                aside.discard("header")  # an article's own header holds its headline
+            marked = name in _ASIDE and name != "header" or name == "form" or bool(aside) and name not in ("html", "body", *_ARTICLES)
             article = article or name in _ARTICLES and not any(e[0] == "!" for e in stack)
             stack.append(("!" if marked else "") + ".".join([name, *dict.fromkeys(words)]))
     text.append(unescape(html[at:]))
@@ -195,18 +201,27 @@ def article_slots(sizes: dict[str, int]) -> list[str]:
         root.append(best)
 
 
-def page_article(slots: list[tuple[str, str]], site: set[str]) -> str:
-    """The page's article: its text in the site's article slots.
+def _fixed(path: str, text: str) -> str:
+    """The name of a text at its place, for texts that a template fixes."""
+    return f"{path}={blake2b(text.encode(), digest_size=8).hexdigest()}"
 
-    If these hold less than half of what isn't set apart, the page follows another template than most of the
-    site, and its own text tells where its article is.
+
+def page_article(slots: list[tuple[str, str]], site: set[str], fixed: set[str] = frozenset()) -> str:
+    """The page's article: what fills the site's article slots, without the texts that the template fixes.
+
+    If the slots hold less than half of what isn't set apart, the page follows another template than most of
+    the site, and its own text tells where its article is. If most of an article is fixed, the site's pages are
+    copies of one another, and it stays whole.
     """
-    sizes = Counter()
+    sizes, varies = Counter(), []
     for path, text in slots:
-        sizes[path] += len(text)
+        varies.append(not fixed or _fixed(path, text) not in fixed)
+        sizes[path] += len(text) * varies[-1]
     if 2 * sum(n for path, n in sizes.items() if path in site) < sum(n for path, n in sizes.items() if "!" not in path):
         site = set(article_slots(sizes))
-    return "\n".join(text for path, text in slots if path in site)
+    article = [(text, own) for (path, text), own in zip(slots, varies) if path in site]
+    whole = 2 * sum(own for _, own in article) < len(article)
+    return "\n".join(text for text, own in article if own or whole)
 
 
 _WRAPPER = "host string, wrapper string"
@@ -222,52 +237,89 @@ def _merge(rows: pa.Table) -> pa.Table:
     return pa.table({"host": rows["host"][:1], "wrapper": [json.dumps([expression, sizes])]})
 
 
+def _streams(pages: DataFrame) -> DataFrame:
+    """Each page (host, html) as its blocks in order: paths, sizes, and texts, null where an element sets them apart."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [page_slots(html) for html in batch.column("html").to_pylist()]
+            yield pa.RecordBatch.from_arrays([
+                batch.column("host"), pa.array([[path for path, _ in page] for page in found], pa.list_(pa.string())),
+                pa.array([[len(text) for _, text in page] for page in found], pa.list_(pa.int64())),
+                pa.array([[None if "!" in path else _fixed(path, text) for path, text in page] for page in found], pa.list_(pa.string()))],
+                ["host", "paths", "sizes", "texts"])
+
+    return pages.select("host", "html").mapInArrow(read, "host string, paths array<string>, sizes array<long>, texts array<string>")
+
+
+def fixed_texts(streams: DataFrame) -> DataFrame:
+    """The texts that more than half of a site's different pages hold at the same place: host, fixed.
+
+    A site has at most twice as many as an average page has blocks. Pages with equal texts count once.
+    """
+    texts = F.transform(F.array_distinct(F.array_compact("texts")), lambda x: F.xxhash64(x))
+    different = streams.select("host", texts.alias("texts")).filter(F.size("texts") > 0).distinct()
+    pages = different.groupBy("host").agg(F.count("*").alias("pages"))
+    held = different.select("host", F.explode("texts").alias("text")).groupBy("host", "text").agg(F.count("*").alias("n"))
+    return held.filter(F.col("n") >= FIXED_PAGES).join(pages, "host").filter("2 * n > pages").groupBy("host").agg(
+        F.sort_array(F.collect_list("text")).alias("fixed"))
+
+
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """A wrapper for each host, from all its pages (host, html): host, expression, and slots, those of the article."""
+    """A wrapper for each host, from all its pages (host, html): host, expression, slots (those of the article) and fixed
+    (texts of the template)."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sites: dict[str, tuple[list, Counter, set]] = {}
-            for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-                slots = page_slots(html)
-                page = fold([path for path, _ in slots])
+            for host, paths, lengths, fixed in zip(*(batch.column(c).to_pylist() for c in ("host", "paths", "sizes", "fixed"))):
+                page = fold([text or path for path, text in zip(paths, fixed)])
                 form = _text(page)
                 expression, sizes, seen = sites.get(host) or (page, Counter(), set())
                 if form not in seen:
                     expression = align(expression, page)
                     seen.add(form)
-                for path, text in slots:
-                    sizes[path] += len(text)
+                for path, length, text in zip(paths, lengths, fixed):
+                    sizes[path] += 0 if text else length
                 sites[host] = expression, sizes, seen
             yield pa.RecordBatch.from_arrays([pa.array(list(sites), pa.string()), pa.array(
                 [json.dumps([e, n]) for e, n, _ in sites.values()], pa.string())], ["host", "wrapper"])
 
     def finish(rows: pa.Table) -> pa.Table:
         expression, sizes = json.loads(_merge(rows)["wrapper"][0].as_py())
-        return pa.table({"host": rows["host"][:1], "expression": [_text(expression)], "slots": pa.array([article_slots(sizes)], pa.list_(pa.string()))})
-
-    learned = pages.select("host", "html").mapInArrow(learn, _WRAPPER).withColumn("part", F.pmod(F.xxhash64("wrapper"), F.lit(PARTS)))
+        parts = {part for x in expression for part in x[0]}
+        fixed = sorted(part for part in parts if "=" in part)
+        slots = article_slots({path: sizes[path] for path in {part.partition("=")[0] for part in parts}})
+        return pa.table({"host": rows["host"][:1], "expression": [_text(expression)], "slots": pa.array([slots], pa.list_(pa.string())),
+                         "fixed": pa.array([fixed], pa.list_(pa.string()))})
+
+    streams = materialize(_streams(pages), "streams")
+    template = materialize(fixed_texts(streams), "fixed")
+    marked = streams.join(template, "host", "left").select("host", "paths", "sizes", F.transform(
+        "texts", lambda x: F.when(F.array_contains("fixed", F.xxhash64(x)), x)).alias("fixed"))
+    learned = marked.mapInArrow(learn, _WRAPPER).withColumn("part", F.pmod(F.xxhash64("wrapper"), F.lit(PARTS)))
     parts = learned.groupBy("host", "part").applyInArrow(_merge, _WRAPPER)
-    return parts.groupBy("host").applyInArrow(finish, "host string, expression string, slots array<string>")
+    return parts.groupBy("host").applyInArrow(finish, "host string, expression string, slots array<string>, fixed array<string>")
 
 
 def extract_articles(pages: DataFrame, html: str = "html", url: str = "url") -> DataFrame:
     """Add text, the article of each page: its blocks in page order, one a line, with single spaces inside.
 
-    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments are left out;
-    character references are decoded. A page with nothing else, null and empty pages have an empty text.
+    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments are left out, and so is
+    text that more than half of a site's pages repeat at the same place; an article's own header stays. Character
+    references are decoded. A page with nothing else, null and empty pages have an empty text.
     Pages without a host are one site. A column named text is replaced.
     """
     pages = without(pages, "text")
     host = host_and_path(F.col(url))[0]
     wrappers = materialize(infer_wrappers(pages.select(host.alias("host"), F.col(html).alias("html"))), "wrappers")
-    site = wrappers.select(F.col("host").alias("site of the page"), F.col("slots").alias("slots of the article"))
+    site = wrappers.select(F.col("host").alias("site of the page"), F.col("slots").alias("slots of the article"), F.col("fixed").alias("texts of the template"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for page, slots in zip(batch.column(html), batch.column("slots of the article")):
-                texts.append(page_article(page_slots(page.as_py()), set(slots.as_py() or ())))
+            for page, slots, fixed in zip(*(batch.column(c) for c in (html, "slots of the article", "texts of the template"))):
+                texts.append(page_article(page_slots(page.as_py()), set(slots.as_py() or ()), set(fixed.as_py() or ())))
             kept = [i for i, name in enumerate(batch.schema.names) if name in names]
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), pa.array(texts, pa.string())], [*names, "text"])
 

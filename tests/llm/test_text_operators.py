@@ -191,6 +191,18 @@ def test_pages_of_other_templates_keep_their_text(spark):
     assert found == {0: "marked", 1: "one\ntwo", 2: "short", **dict.fromkeys(range(10, 15), "first text\nand more of it"), 15: "a long story\ntold in two parts"}
 
 
+def test_text_of_the_template_goes_and_headlines_stay(spark):
+    words = "amber birch cedar daisy ember fern grove hazel".split()
+    notice = "<p>Subscribe to our letter today</p>"
+    pages = [(i, "http://a/", f"<article><header><h1>About {w}</h1></header><p>{w} is here</p>{notice}</article>") for i, w in enumerate(words)]
+    pages += [(10 + i, "http://a/", f"<div id=story><h2>On {w}</h2><p>a tale of {w}</p></div><div>All rights reserved</div>") for i, w in enumerate(words[:3])]
+    pages += [(20 + i, "http://copies/", f"<article><h1>One text</h1><p>first</p><p>second</p><p>{w}</p></article>") for i, w in enumerate(words[:4])]
+    found = {r.page_id: r.text for r in extract_articles(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert {i: t for i, t in found.items() if i < 10} == {i: f"About {w}\n{w} is here" for i, w in enumerate(words)}
+    assert all(found[10 + i].startswith(f"On {w}\na tale of {w}") for i, w in enumerate(words[:3]))
+    assert {i: t for i, t in found.items() if i >= 20} == {20 + i: f"One text\nfirst\nsecond\n{w}" for i, w in enumerate(words[:4])}
+
+
 def test_languages_use_all_evidence(spark):
     texts = {"en": "the thing with the others that they think", "de": "der schöne Tag und die schwere Nacht über"}
     model = learn_languages(spark.createDataFrame([(t * 20, n) for n, t in texts.items()] + [(None, "fr"), ("x", None)], "text string, lang string"))
