@@ -13,7 +13,7 @@ import uuid
 import zlib
 from base64 import b32decode, b32encode
 from collections.abc import Iterator
-from hashlib import sha1
+from hashlib import new as new_hash, sha1
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -26,7 +26,8 @@ from rxsignal.llm.frames import materialize, shared_folder
 REVISIT_BYTES = 1000  # smaller payloads are always stored
 _READ = 1 << 20
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_FIELDS = ["page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"]
+_FIELDS = ["page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "record_id", "refers_to_id", "payload"]
+_PAGE = "urn:page:"  # begins the record ids that write_archives gives
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
@@ -58,8 +59,9 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     returned table; one that a lost task began is never read.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
-    rows = rows.withColumn("digest", F.when(F.length("payload") >= REVISIT_BYTES, F.sha1("payload")))
-    kept = rows.filter("digest is not null").groupBy("digest").agg(F.max("page_id").alias("kept"), F.count("*").alias("n"))
+    rows = rows.withColumn("digest", F.when(F.length("payload") >= REVISIT_BYTES, F.sha1("payload")).otherwise(
+        F.xxhash64("page_id", "url").cast("string")))  # so that small pages spread over the join's tasks
+    kept = rows.filter(F.length("payload") >= REVISIT_BYTES).groupBy("digest").agg(F.max("page_id").alias("kept"), F.count("*").alias("n"))
     rows = rows.join(kept.filter("n > 1").drop("n"), "digest", "left").select(
         "page_id", "url", "payload", F.when(~F.col("page_id").eqNullSafe(F.col("kept")), F.col("kept")).alias("refers_to"))
 
@@ -114,7 +116,7 @@ class _Member:
         while (end := self.data.find(b"\r\n\r\n")) < 0:
             if not self._more():
                 raise ValueError("a record has no end of its head")
-        lines = self.read(end + 4)[:-4].decode().split("\r\n")
+        lines = re.sub(r"\r\n[ \t]+", " ", self.read(end + 4)[:-4].decode(errors="replace")).split("\r\n")
         return {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines[1:])}
 
     def end(self) -> bytes:
@@ -125,11 +127,37 @@ class _Member:
         return self.rest
 
 
+def _digest(field: str | None) -> tuple[str, bytes] | None:
+    """Algorithm and value of a digest field, written in base 32 or hex; None if there is none or its algorithm is unknown."""
+    algorithm, _, value = (field or "").partition(":")
+    try:
+        size = new_hash(algorithm.lower().replace("-", "")).digest_size
+    except ValueError:
+        return None
+    value = value.strip()
+    return algorithm.lower().replace("-", ""), bytes.fromhex(value) if len(value) == 2 * size else b32decode(value.upper() + "=" * (-len(value) % 8))
+
+
+def _unchunked(body: bytes) -> bytes:
+    """A body that was sent in chunks, in one piece; unchanged if it isn't in chunks."""
+    out, at = [], 0
+    while size := re.compile(rb"([0-9a-fA-F]+)[^\r\n]*\r\n").match(body, at):
+        n = int(size[1], 16)
+        if n == 0:
+            return b"".join(out)
+        out.append(body[size.end():size.end() + n])
+        at = size.end() + n + 2
+    return body
+
+
 def read_records(file: BinaryIO) -> Iterator[tuple]:
-    """The records of an archive in order, as (page_id, url, type, refers_to, payload size, digest, payload).
+    """The pages of an archive in order: page_id, url, type (response or revisit), refers_to, payload size, SHA-1 of the
+    payload in lower-case hex, the record's own id and the one that it refers to, and the payload.
 
-    The digest is lower-case hex. Revisits have no payload; size and digest are those of the page they
-    stand for. Raises ValueError if a digest doesn't match, EOFError if the archive is cut off.
+    Reads any archive with one gzip member a record. page_id and refers_to are null for records that
+    write_archives didn't write. Records of other types, such as warcinfo and request, are passed over. Digests are
+    checked where a record has them. Revisits have no payload; size and digest are those of the page they stand for,
+    null where the record doesn't tell. Raises ValueError if a digest doesn't match, EOFError if the archive is cut off.
     """
     rest = file.read(_READ)
     while rest or (rest := file.read(_READ)):
@@ -137,18 +165,32 @@ def read_records(file: BinaryIO) -> Iterator[tuple]:
         head = member.head()
         block = member.read(int(head["content-length"]))
         rest = member.end()
-        if b32encode(sha1(block).digest()).decode() != head["warc-block-digest"].partition(":")[2]:
-            raise ValueError(f"record {head['warc-record-id']}: its block doesn't match its digest")
-        http, _, payload = block.partition(b"\r\n\r\n")
-        digest = b32decode(head["warc-payload-digest"].partition(":")[2])
-        if head["warc-type"] == "response" and sha1(payload).digest() != digest:
-            raise ValueError(f"record {head['warc-record-id']}: its payload doesn't match its digest")
-        ids = [head.get(k, "").strip("<>").rpartition(":")[2] for k in ("warc-record-id", "warc-refers-to")]
-        url = head.get("warc-target-uri")
-        url = None if url is None else re.sub(r"%([01][0-9A-F]|20|25|7F)", lambda m: chr(int(m[1], 16)), url)
-        size = int(re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)[1])
-        yield (int(ids[0]) if ids[0] else None, url, head["warc-type"], int(ids[1]) if ids[1] else None, size, digest.hex(),
-               payload if head["warc-type"] == "response" else None)
+        kind, name = head["warc-type"].lower(), head["warc-record-id"].strip("<>")
+        if (known := _digest(head.get("warc-block-digest"))) and new_hash(known[0], block).digest() != known[1]:
+            raise ValueError(f"record {name}: its block doesn't match its digest")
+        if kind not in ("response", "revisit"):
+            continue
+        http, _, payload = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
+        known = _digest(head.get("warc-payload-digest"))
+        if kind == "response":
+            sent = payload
+            if re.search(rb"(?i)\r\ntransfer-encoding:[^\r]*chunked", http):
+                payload = _unchunked(payload)
+            if known and known[1] not in (new_hash(known[0], payload).digest(), new_hash(known[0], sent).digest()):
+                raise ValueError(f"record {name}: its payload doesn't match its digest")
+            size, digest = len(payload), sha1(payload).hexdigest()
+        else:
+            length = re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)
+            size, payload = int(length[1]) if length else None, None
+            digest = known[1].hex() if known and known[0] == "sha1" else None
+        url, refers_to = head.get("warc-target-uri"), head.get("warc-refers-to")
+        refers_to = refers_to and refers_to.strip("<>")
+        if url is not None:
+            url = url.strip("<>")
+            if name.startswith(_PAGE):
+                url = re.sub(r"%([01][0-9A-F]|20|25|7F)", lambda m: chr(int(m[1], 16)), url)
+        pages = [int(x[len(_PAGE):]) if x and x.startswith(_PAGE) and x != _PAGE else None for x in (name, refers_to)]
+        yield pages[0], url, kind, pages[1], size, digest, name, refers_to, payload
 
 
 def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
@@ -158,7 +200,7 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
+        types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.binary()]
 
         def batch_of(rows: list[tuple]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], _FIELDS)
@@ -178,7 +220,8 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                         yield batch_of(rows)
 
     return archives.select("path").repartition(max(1, archives.count())).mapInArrow(
-        run, "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary")
+        run, "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, "
+             "record_id string, refers_to_id string, payload binary")
 
 
 def archive_folder(pages: DataFrame) -> str:

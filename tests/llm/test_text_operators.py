@@ -149,6 +149,25 @@ def test_damaged_archives_are_refused():
         list(warc.read_records(io.BytesIO(changed)))
 
 
+def test_archives_of_other_writers():
+    def record(kind, block, *fields):
+        lines = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{kind}>", *fields, f"Content-Length: {len(block)}"]
+        return warc.gzip.compress("\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+    url, page = "WARC-Target-URI: <http://a/%20b>", b"<p>text</p>"
+    sha = hashlib.sha1(page).hexdigest()
+    file = b"".join([
+        record("warcinfo", b"software: made up for this test\r\n"), record("request", b"GET / HTTP/1.1\r\n\r\n", url),
+        record("response", b"HTTP/1.1 200 OK\r\n\r\n" + page, url),
+        record("response", b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n4\r\n<p>t\r\n7\r\next</p>\r\n0\r\n\r\n", url, f"WARC-Payload-Digest: sha1:{sha}"),
+        record("response", b"1 2 3", "WARC-Target-URI: dns:a", "Content-Type: text/dns"),
+        record("revisit", b"", url, "WARC-Refers-To:\r\n <urn:uuid:response>", f"WARC-Payload-Digest: SHA-1:{sha.upper()}")])
+    whole = (None, "http://a/%20b", "response", None, len(page), sha, "urn:uuid:response", None, page)
+    assert list(warc.read_records(io.BytesIO(file))) == [
+        whole, whole, (None, "dns:a", "response", None, 5, hashlib.sha1(b"1 2 3").hexdigest(), "urn:uuid:response", None, b"1 2 3"),
+        (None, "http://a/%20b", "revisit", None, None, sha, "urn:uuid:revisit", "urn:uuid:response", None)]
+
+
 def test_url_rules(spark):
     cases = {"http://A.Example.ORG/en/123?q#f": ("a.example.org", "/en/123", "example.org/en/1", "block"), "x://org": ("org", "", None, "allow"),
              "x://b.org/?": ("b.org", "/", "org/", "allow"), "https://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
