@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxsignal.functions import cleaning as C
-from rxsignal.operators import cases, combinations, ingest, insights, marts, naming, periods, quality, serving, signals, silver as silver_ops
+from rxsignal.operators import cases, combinations, ingest, insights, marts, naming, periods, quality, review, serving, signals, silver as silver_ops
 from rxsignal.plans.workspace import GOLD_BUILDERS, GOLD_TABLES, RunSettings, Workspace
 from rxsignal.sources.runs import append_attempt, read_attempts, read_runs, write_run
 from rxsignal.sources import pages as pages_src
+from rxsignal.sources.documents import read_documents, store_documents
 from rxsignal.sources.schemas import QUARANTINE
 from rxsignal.sources.seeds import seed_summary
 from rxsignal.sources.tables import publish
@@ -552,3 +553,24 @@ def signal_trend(spark: SparkSession, folder: str) -> DataFrame:
 def periodic_safety_report(spark: SparkSession, folder: str) -> DataFrame:
     ws = Workspace(spark, folder)
     return periods.periodic_safety_report(ws.silver(), ws.monitored(), REPORT_START, REPORT_END)
+
+
+# ---- review and publication ---------------------------------------------------------------------
+
+
+def signal_case_series(spark: SparkSession, folder: str) -> DataFrame:
+    ws = Workspace(spark, folder)
+    return review.signal_case_series(ws.silver(), ws.gold("disproportionality"))
+
+
+def publish_drug_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one JSON document per profiled drug and return the documents read back."""
+    ws = Workspace(spark, folder)
+    documents = review.drug_documents(*[ws.gold(name) for name in (
+        "drug_safety_profile", "reaction_frequency", "disproportionality", "patient_demographics", "polypharmacy_signals")])
+    return read_documents(spark, store_documents(documents, "drug_name", f"{ws.root}/documents"), documents.schema)
+
+
+def incomplete_searches(spark: SparkSession, folder: str) -> DataFrame:
+    ws = Workspace(spark, folder)
+    return review.incomplete_searches(ws.pages(), ws.bronze())
