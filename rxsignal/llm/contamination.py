@@ -15,28 +15,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rxsignal.llm.frames import text_bytes, without
+from rxsignal.llm.frames import materialize, text_bytes, without
 from rxsignal.llm.text import ALPHANUMERIC, covered, split_words, text_blocks
 
-PATTERN_BYTES = 64 << 20  # benchmark text that is searched for in one pass
+PATTERN_BYTES = 16 << 20  # benchmark text that is searched for in one pass; each process needs about five times as much memory
 _STRETCH = 256  # positions that one cursor searches
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Windows:
-    """Windows of one length, ready to be searched for. `items` are the codes of the items that hold each window."""
+    """Windows of `size` words, ready to be searched for: where each starts in `words`, and the code of the item that holds it."""
 
-    def __init__(self, windows: np.ndarray, items: np.ndarray):
-        self.size = windows.shape[1]
-        self.block = min(2, self.size)
-        ends = self._block(windows[:, -2] if self.block == 2 else None, windows[:, -1])
+    def __init__(self, words: np.ndarray, starts: np.ndarray, items: np.ndarray, size: int):
+        self.words, self.size, self.block = words, size, min(2, size)
+        ends = self._ends(starts, size - 1)
         order = np.argsort(ends, kind="stable")
-        self.windows, self.items, self.ends = windows[order], items[order], ends[order]
-        self.bits = np.uint64(64 - int(np.clip(np.ceil(np.log2(8 * windows.size + 1)), 10, 24)))
-        self.shift = np.full(1 << (64 - int(self.bits)), self.size - self.block + 1, np.int64)
-        for i in range(self.block - 1, self.size):
-            key = self._block(windows[:, i - 1] if self.block == 2 else None, windows[:, i]) >> self.bits
-            np.minimum.at(self.shift, key.astype(np.int64), self.size - 1 - i)
+        self.starts, self.items, self.ends = starts[order], items[order], ends[order]
+        self.bits = np.uint64(64 - int(np.clip(np.ceil(np.log2(8 * size * len(starts) + 1)), 10, 24)))
+        self.shift = np.full(1 << (64 - int(self.bits)), size - self.block + 1, np.int32)
+        for i in range(self.block - 1, size):
+            np.minimum.at(self.shift, (self._ends(starts, i) >> self.bits).astype(np.int64), size - 1 - i)
+
+    def _ends(self, starts: np.ndarray, i: int) -> np.ndarray:
+        """The block that ends in word i of each window."""
+        return self._block(self.words[starts + (i - 1)] if self.block == 2 else None, self.words[starts + i])
 
     @staticmethod
     def _block(before: np.ndarray | None, last: np.ndarray) -> np.ndarray:
@@ -69,7 +71,7 @@ class Windows:
             place, candidate, end = place[on], candidate[on], end[on]
             same, window = place, candidate
             for i in range(self.size):
-                equal = words[same + i] == self.windows[window, i]
+                equal = words[same + i] == self.words[self.starts[window] + i]
                 same, window = same[equal], window[equal]
             starts.append(same)
             which.append(window)
@@ -80,15 +82,19 @@ class Windows:
 def benchmark_windows(texts: pa.ChunkedArray, size: int) -> list[Windows]:
     """All windows of the texts by length: `size` words, or the whole text if it has fewer."""
     found: dict[int, tuple[list, list]] = {}
+    hashes, before = [np.zeros(0, np.uint64)], 0
     for row, _, content, at in text_blocks(texts):
         words = split_words(content, at, ALPHANUMERIC, lower=True)
         for item, (a, b) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist()), row):
             if a < b:
                 n = min(size, b - a)
-                windows = np.lib.stride_tricks.sliding_window_view(words.hashes[a:b], n)
-                found.setdefault(n, ([], []))[0].append(windows)
-                found[n][1].append(np.full(len(windows), item))
-    return [Windows(np.concatenate(windows), np.concatenate(items)) for windows, items in found.values()]
+                starts = np.arange(before + a, before + b - n + 1, dtype=np.int32)
+                found.setdefault(n, ([], []))[0].append(starts)
+                found[n][1].append(np.full(len(starts), item, np.int32))
+        hashes.append(words.hashes)
+        before += len(words.hashes)
+    all_words = np.concatenate(hashes)  # stored once, for windows of all lengths
+    return [Windows(all_words, np.concatenate(starts), np.concatenate(items), n) for n, (starts, items) in found.items()]
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, text: str = "text",
@@ -100,8 +106,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     fewer. Words are runs of digits, letters and non-ASCII characters, ASCII in lower case, told apart by
     64-bit hashes. Null and empty texts have no words, so nothing is found in or by them. An item without
     an id marks words but isn't listed; rows of one id are one item. Columns named like a result are
-    replaced. Of the benchmark, at most PATTERN_BYTES are searched for at a time; a larger one takes
-    several passes over the documents, within the same stage.
+    replaced. Of the benchmark, about PATTERN_BYTES are searched for at a time; a larger one takes
+    several passes over the documents, which are stored in between, so that no process holds the words of two passes.
     """
     docs = without(docs, "n_words", "n_hit", "found_items", "hit_words")
     passes = max(1, -(-text_bytes(benchmark, item_text) // PATTERN_BYTES))
@@ -112,6 +118,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
         own = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == number).toArrow()
         patterns = docs.sparkSession.sparkContext.broadcast((benchmark_windows(own["text"], window), own["id"].to_pylist()))
         out = out.mapInArrow(_search(patterns, text), out.schema)
+        if number + 1 < passes:
+            out = materialize(out, "searched")
     return out
 
 
