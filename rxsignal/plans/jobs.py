@@ -21,7 +21,7 @@ from rxsignal.sources import pages as pages_src
 from rxsignal.sources.documents import read_documents, store_documents
 from rxsignal.sources.schemas import QUARANTINE
 from rxsignal.sources.seeds import seed_summary
-from rxsignal.sources.tables import publish
+from rxsignal.sources.tables import publish, tasks_for
 
 # ---- column rules, each shown over the distinct inputs it maps -----------------------------
 
@@ -111,7 +111,8 @@ def filter_eligible(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_latest(spark: SparkSession, folder: str) -> DataFrame:
     ws = Workspace(spark, folder)
-    return silver_ops.dedup_latest(silver_ops.filter_eligible(ws.bronze(), ws.settings.as_of))
+    bronze = ws.bronze()
+    return silver_ops.dedup_latest(silver_ops.filter_eligible(bronze, ws.settings.as_of), tasks_for(bronze))
 
 
 def assign_event_key(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,6 +32,13 @@ def test_eligibility_filter_reaches_scan(spark, data_root):
     assert "ReadSchema: struct<safetyreportid:string,drug_name:string,received_date:string>" in plan
 
 
+def test_only_the_tasks_that_keep_latest_rows_sort_them(spark, data_root):
+    """Sorting before rows are dealt out would take memory for a whole file's rows, which grows with the file."""
+    plan = plan_text(jobs.dedup_latest(spark, os.path.join(data_root, "sf0.001")))
+    above, exchange, below = plan.partition("Exchange hashpartitioning(safetyreportid")
+    assert "Sort" in above and exchange and "Sort" not in below and "Exchange" not in below
+
+
 def test_results_do_not_depend_on_partitioning(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     spark.conf.set("spark.sql.shuffle.partitions", "3")
