@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from rxsignal.operators import ingest, marts, quality
 from rxsignal.operators.silver import build_silver
 from rxsignal.plans import refresh
+from rxsignal.sources.bronze import read_bronze, replace_bronze
 from test_jobs import NOW, bronze
 
 AS_OF = date(2026, 7, 1)
@@ -80,3 +81,27 @@ def test_pairs_in_a_report_with_very_many_drugs(spark):
     assert marts.drug_pairs(rows).count() == 300 * 299 // 2 + 1
     found = marts.polypharmacy_signals(rows, NOW, min_count=2).collect()
     assert [(r.drug_1_name, r.drug_2_name, r.co_occurrence_count) for r in found] == [("D000", "D001", 2)]
+
+
+def test_large_increments_are_merged_in_one_shuffle(spark, tmp_path):
+    """Rows are dealt out once, by report. A small increment is looked up in the base instead, with the same outcome."""
+    synonyms = spark.createDataFrame([], "drug_name_variant string, canonical_name string")
+    first = bronze(spark, [(str(i), "A", "Rash", load(2)) for i in range(30)])
+    for name, changed in (("large", 20), ("small", 2)):
+        table = str(tmp_path / name)
+        refresh.refresh_silver(spark, first, table, synonyms, AS_OF, NOW)
+        later = bronze(spark, [(str(i), "A", "Rash", load(3, serious=2)) for i in range(changed)])
+        refresh.refresh_silver(spark, first.unionByName(later), table, synonyms, AS_OF, NOW)
+        silver = refresh.read_silver(spark, table)
+        plan = silver._jdf.queryExecution().executedPlan().toString()
+        assert outcome(silver) == {(str(i), "A", "RASH"): 2 if i < changed else 1 for i in range(30)}
+        assert ("Join" in plan, plan.count("Exchange hashpartitioning(report_id")) == ((False, 1) if name == "large" else (True, 1))
+
+
+def test_rewritten_bronze_has_few_files(spark, tmp_path):
+    """Not one for each date and task, when rows of all dates are spread over all tasks."""
+    rows = bronze(spark, [(str(i), "A", "Rash", {"source_date": f"202601{10 + i % 10}"}) for i in range(200)]).repartition(20)
+    table = str(tmp_path / "bronze")
+    replace_bronze(rows, table)
+    stored = read_bronze(spark, table)
+    assert stored.count() == 200 and len(stored.inputFiles()) <= 10 + spark.sparkContext.defaultParallelism
