@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-_BLOCK = 1 << 20  # bytes hashed at a time
+_BLOCK = 1 << 18  # bytes hashed at a time; what a task holds besides its rows grows with it
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 

@@ -6,6 +6,7 @@ import io
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -126,6 +127,19 @@ def test_tokens_equal_the_reference_encoder(docs):
     assert all(bytes(x.decoded) == (x.text or "").encode() for x in back) and len(back) == docs.count()
 
 
+def test_encoding_needs_little_memory_beside_the_texts():
+    with open(ranks_path(), "rb") as file:
+        encoder = Encoder(file.read())
+    texts = pa.array([" ".join(words_of(seed, 300)) for seed in range(2000)])
+    tracemalloc.start()
+    try:
+        n = sum(len(ids) for ids, _ in encoder.encode(texts))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n > 600_000 and most < 60 << 20
+
+
 def test_archives_give_back_every_page(spark):
     rows = [(1, "http://a/ %0D", "x" * 2000), (2, None, "x" * 2000), (3, "u", "x" * 2000), (4, "u", "short"), (5, "u", "short"),
             (None, "u", None), (6, "line\r\nbreak", "ü" * 700), (None, "v", "ü" * 700)]
