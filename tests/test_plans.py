@@ -39,6 +39,16 @@ def test_only_the_tasks_that_keep_latest_rows_sort_them(spark, data_root):
     assert "Sort" in above and exchange and "Sort" not in below and "Exchange" not in below
 
 
+def test_streamed_rows_store_no_column_twice(spark, data_root):
+    from rxsignal.plans.workspace import Workspace
+    from rxsignal.streaming import streams
+
+    ws = Workspace(spark, os.path.join(data_root, "sf0.001"))
+    rows = streams.ranked_silver(ws.bronze(), ws.synonyms(), ws.settings.as_of, ws.settings.now)
+    assert not set(rows.schema[streams.RANK].dataType.names) & set(streams.KEPT)
+    assert rows.select(*streams.NEWEST).columns[:4] == ["loaded_at", "drug_pos", "reaction_pos", "source_drug"]
+
+
 def test_results_do_not_depend_on_partitioning(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     spark.conf.set("spark.sql.shuffle.partitions", "3")
