@@ -191,19 +191,17 @@ def reporting_anomalies(silver: DataFrame, as_of: date | None = None, history_mo
         base = base.filter(F.col("received_date") <= F.lit(as_of))
     month_no = (F.year("received_date") * 12 + F.month("received_date") - 1)
     first, last, until = base.agg(F.min(month_no), F.max(month_no), F.max(F.to_date("received_date"))).first()
-    base = base.withColumn("month_no", month_no)
-    drug_level = (base.select("drug_name", "month_no", "report_id").dropDuplicates()
-                  .groupBy("drug_name", "month_no").agg(F.count(F.lit(1)).alias("reports"))
-                  .withColumn("reaction_name", F.lit(None).cast("string"))
-                  .withColumn("level", F.lit("drug")))
-    pair_level = (base.filter(F.col("reaction_name").isNotNull())
-                  .select("drug_name", "reaction_name", "month_no", "report_id").dropDuplicates()
-                  .groupBy("drug_name", "reaction_name", "month_no").agg(F.count(F.lit(1)).alias("reports"))
-                  .withColumn("level", F.lit("drug_reaction")))
+    # Both levels are counted from one row per drug, month and report, so reports are shuffled once. No reaction stands for the drug.
+    told = (base.groupBy("drug_name", month_no.alias("month_no"), "report_id")
+            .agg(F.collect_set("reaction_name").alias("reactions")))
+    whole = F.array(F.lit(None).cast("string"))
+    counts = (told.select("drug_name", "month_no", F.explode(F.concat(whole, "reactions")).alias("reaction_name"))
+              .groupBy("drug_name", "reaction_name", "month_no").agg(F.count(F.lit(1)).alias("reports"))
+              .withColumn("level", F.when(F.col("reaction_name").isNull(), "drug").otherwise("drug_reaction")))
     keys = ["level", "drug_name", "reaction_name"]
     # Each month with reports also opens the months whose baseline it belongs to.
     reach = F.sequence(F.col("month_no"), F.least(F.col("month_no") + history_months, F.lit(last)))
-    filled = (drug_level.unionByName(pair_level)
+    filled = (counts
               .select(*keys, F.posexplode(reach).alias("_ahead", "month_no"), "reports")
               .groupBy(*keys, "month_no").agg(F.sum(F.when(F.col("_ahead") == 0, F.col("reports")).otherwise(0)).alias("reports")))
     before = Window.partitionBy(*keys).orderBy("month_no").rangeBetween(-history_months, -1)

@@ -1,6 +1,7 @@
 """Plan shape: no Python UDFs, no cartesian products, filters reach the scan, and no broadcast of big sides."""
 
 import os
+import re
 
 import pytest
 
@@ -39,6 +40,11 @@ def test_only_the_tasks_that_keep_latest_rows_sort_them(spark, data_root):
     assert "Sort" in above and exchange and "Sort" not in below and "Exchange" not in below
 
 
+def test_anomalies_shuffle_reports_once(spark, data_root):
+    plan = plan_text(jobs.reporting_anomalies(spark, os.path.join(data_root, "sf0.001")))
+    assert len(re.findall(r"Exchange hashpartitioning\([^\n]*report_id", plan)) == 1
+
+
 def test_streamed_rows_store_no_column_twice(spark, data_root):
     from rxsignal.plans.workspace import Workspace
     from rxsignal.streaming import streams
