@@ -35,13 +35,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
 
 
-def duplicate_cases(silver: DataFrame) -> DataFrame:
-    """Reports of one case under several ids: (report_id, case_id, case_size), for cases of two or more reports.
-
-    Reports match if event date, age and sex are known and equal, their drugs are the same and they share a
-    reaction; matches chain. Reports that share all of these with a reaction are linked to the first of them only,
-    so the work grows with the number of reactions reported and not with the pairs of reports.
-    """
+def matching_reports(silver: DataFrame) -> DataFrame:
+    """Links (a, b) from each report to the least of those that it matches by one reaction and all else; see duplicate_cases."""
     reports = silver.groupBy("report_id").agg(
         F.min("event_date").alias("day"), F.max("patient_age").alias("age"),
         F.min(F.when(F.col("patient_sex") != "Unknown", F.col("patient_sex"))).alias("sex"),
@@ -49,10 +44,18 @@ def duplicate_cases(silver: DataFrame) -> DataFrame:
     shared = ["day", "age", "sex", "drugs", "reaction"]
     told = (reports.filter("day is not null and age is not null and sex is not null")
             .select("report_id", *shared[:-1], F.explode("reactions").alias("reaction")))
-    first = (told.groupBy(*shared).agg(F.min("report_id").alias("first"), F.count("*").alias("n"))
-             .filter("n > 1").drop("n"))
-    edges = told.join(first, shared).select(F.col("report_id").alias("a"), F.col("first").alias("b"))
-    cases = connected_components(edges).toDF("report_id", "case_id")
+    first = F.min("report_id").over(Window.partitionBy(*shared))
+    return told.select(F.col("report_id").alias("a"), first.alias("b")).filter("a <> b")
+
+
+def duplicate_cases(silver: DataFrame) -> DataFrame:
+    """Reports of one case under several ids: (report_id, case_id, case_size), for cases of two or more reports.
+
+    Reports match if event date, age and sex are known and equal, their drugs are the same and they share a
+    reaction; matches chain. Reports that share all of these with a reaction are linked to the first of them only,
+    so the work grows with the number of reactions reported and not with the pairs of reports.
+    """
+    cases = connected_components(matching_reports(silver)).toDF("report_id", "case_id")
     sizes = cases.groupBy("case_id").agg(F.count("*").alias("case_size"))
     return cases.join(sizes, "case_id").select("report_id", "case_id", "case_size")
 

@@ -45,6 +45,13 @@ def test_anomalies_shuffle_reports_once(spark, data_root):
     assert len(re.findall(r"Exchange hashpartitioning\([^\n]*report_id", plan)) == 1
 
 
+def test_matching_reports_are_worked_out_once(spark, data_root):
+    from rxsignal.operators.cases import matching_reports
+
+    plan = plan_text(matching_reports(jobs.build_silver(spark, os.path.join(data_root, "sf0.001"))))
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
+
+
 def test_streamed_rows_store_no_column_twice(spark, data_root):
     from rxsignal.plans.workspace import Workspace
     from rxsignal.streaming import streams
