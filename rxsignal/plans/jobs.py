@@ -318,19 +318,19 @@ def relabel_table(spark: SparkSession, folder: str) -> DataFrame:
 # ---- data checks -----------------------------------------------------------------------------
 
 
-def _check_tables(ws: Workspace) -> dict[str, DataFrame]:
-    tables = {name: ws.gold(name) for name in GOLD_TABLES}
-    tables["silver"] = ws.silver()
-    tables["bronze_reports"] = ws.bronze()
-    return tables
+def _check_tables(ws: Workspace, checks: tuple[tuple, ...] | None = None) -> dict[str, DataFrame]:
+    """The tables that ``checks`` name first, or all tables; others needn't be built for them."""
+    named = [*GOLD_TABLES, "silver", "bronze_reports"] if checks is None else dict.fromkeys(check[0] for check in checks)
+    others = {"silver": ws.silver, "bronze_reports": ws.bronze}
+    return {name: others[name]() if name in others else ws.gold(name) for name in named}
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.not_null_counts(_check_tables(Workspace(spark, folder)))
+    return quality.not_null_counts(_check_tables(Workspace(spark, folder), quality.NOT_NULL_CHECKS))
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.unique_violations(_check_tables(Workspace(spark, folder)))
+    return quality.unique_violations(_check_tables(Workspace(spark, folder), quality.UNIQUE_CHECKS))
 
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -343,7 +343,7 @@ def check_relationship(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_expression(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.expression_violations(_check_tables(Workspace(spark, folder)))
+    return quality.expression_violations(_check_tables(Workspace(spark, folder), quality.EXPRESSION_RULES))
 
 
 def check_drug_names(spark: SparkSession, folder: str) -> DataFrame:

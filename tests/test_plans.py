@@ -40,6 +40,26 @@ def test_only_the_tasks_that_keep_latest_rows_sort_them(spark, data_root):
     assert "Sort" in above and exchange and "Sort" not in below and "Exchange" not in below
 
 
+def test_rows_are_dealt_out_with_alike_columns_first(spark, data_root):
+    """What a report's rows share lies in one stretch, so that it compresses; the result keeps its columns' order."""
+    from rxsignal.sources.schemas import BRONZE_COLUMNS
+
+    latest = jobs.dedup_latest(spark, os.path.join(data_root, "sf0.001"))
+    below = plan_text(latest).partition("Exchange hashpartitioning(safetyreportid")[2]
+    dealt = re.findall(r"(\w+)#", re.search(r"Project \[(.*?)\]", below)[1])
+    assert dealt.index("source_date") < dealt.index("drug_characterization")
+    assert latest.columns == BRONZE_COLUMNS
+
+
+def test_checks_build_only_the_tables_they_read(spark, data_root, monkeypatch):
+    from rxsignal.plans.workspace import Workspace
+
+    built, gold = [], Workspace.gold
+    monkeypatch.setattr(Workspace, "gold", lambda ws, name: built.append(name) or gold(ws, name))
+    assert jobs.check_expression(spark, os.path.join(data_root, "sf0.001")).count() == 10
+    assert sorted(built) == ["disproportionality", "drug_safety_profile", "reaction_frequency"]
+
+
 def test_anomalies_shuffle_reports_once(spark, data_root):
     plan = plan_text(jobs.reporting_anomalies(spark, os.path.join(data_root, "sf0.001")))
     assert len(re.findall(r"Exchange hashpartitioning\([^\n]*report_id", plan)) == 1
