@@ -72,3 +72,22 @@ def test_broken_rows_are_counted_by_check(spark):
     if ("silver", "drug_name") in quality.NOT_NULL_CHECKS:
         expected["not_null:silver:drug_name"] = 1
     assert found == expected
+
+
+def test_tables_with_the_same_event_keys_are_not_joined(spark):
+    table = lambda *keys: spark.createDataFrame([(f"f{i}", k) for i, k in enumerate(keys)], "fact_id string, event_id string")
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    silver = table("a", "b", "b", None)
+    same = quality.relationship_violations(table("b", None, "a", "b"), silver)
+    assert same.count() == 0 and "Join" not in plan(same)
+    for facts, missing in ((table("a", "a", "b"), []), (table("a", "b", "c"), ["c"]), (table("c", "c", "a", None), ["c", "c"])):
+        assert [r.event_id for r in quality.relationship_violations(facts, silver).collect()] == missing
+
+
+def test_repeated_keys_are_counted_by_short_hashes_first(spark, monkeypatch):
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("b", 1), ("b", None), ("b", None)], "x string, y int")
+    found = lambda *keys: sorted(tuple(r) for r in quality.repeated_keys(rows.filter("y is not null"), *keys).collect())
+    for bits, most in ((quality.UNUSED_BITS, quality.BROADCAST_KEYS), (63, quality.BROADCAST_KEYS), (63, 0)):  # 63: nearly all share a hash
+        monkeypatch.setattr(quality, "UNUSED_BITS", bits)
+        monkeypatch.setattr(quality, "BROADCAST_KEYS", most)
+        assert found("x") == [("a", 3)] and found("x", "y") == [("a", 1, 2)]
